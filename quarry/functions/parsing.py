@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optional minus sign followed by ASCII decimal digits.
-STRICT_INTEGER = "^-?[0-9]+$"
+# An optional minus sign followed by ASCII decimal digits.  `\z` (not `$`, which also
+# matches before a final line terminator) so that '4\r' is not a number.
+STRICT_INTEGER = "^-?[0-9]+\\z"
 
 
 def strict_int(c: Column, type_name: str = "int") -> Column:

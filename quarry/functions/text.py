@@ -30,7 +30,7 @@ DELETE_PATTERN = f"[^\\p{{L}}\\p{{N}}_{WHITESPACE_CLASS}]"
 SPLIT_PATTERN = f"[{WHITESPACE_CLASS}]+"
 
 # A kept token: letters only, at least three code points.
-KEEP_PATTERN = "^\\p{L}{3,}$"
+KEEP_PATTERN = "^\\p{L}{3,}\\z"
 
 
 def post_text(title: Column | str = "title", body: Column | str = "body") -> Column:
