@@ -18,10 +18,15 @@ from pyspark.sql.utils import AnalysisException
 from quarry.functions.text import WHITESPACE_CLASS
 
 
-def latest_versions(rows: DataFrame, key: str = "post_id", order: str = "ingested_at") -> DataFrame:
-    """One row per key: the row with the greatest `order` (ties must be identical rows)."""
+def latest_versions(rows: DataFrame, key: str | Sequence[str] = "post_id",
+                    order: str = "ingested_at") -> DataFrame:
+    """One row per key: the row with the greatest `order` (ties must be identical rows).
+
+    Null key values form their own group, so keys match null-safely.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
     cols = rows.columns
-    return (rows.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_r"))
+    return (rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_r"))
             .select(*[F.col(f"_r.{c}").alias(c) for c in cols]))
 
 
@@ -32,8 +37,9 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def upsert_newest(spark: SparkSession, updates: DataFrame, path: str, key: str = "post_id",
-                  order: str = "ingested_at", buckets: int = 64) -> None:
+def upsert_newest(spark: SparkSession, updates: DataFrame, path: str,
+                  key: str | Sequence[str] = "post_id", order: str = "ingested_at",
+                  buckets: int = 64) -> None:
     """Merges `updates` into the Parquet table at `path`, keeping the newest row per key.
 
     The table is partitioned by a hash bucket of the key.  A merge reads only
@@ -42,16 +48,17 @@ def upsert_newest(spark: SparkSession, updates: DataFrame, path: str, key: str =
     merged rows are checkpointed first, so the overwrite never reads the files
     it replaces.  Merging the same rows again changes nothing.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     cols = updates.columns
-    fresh = latest_versions(updates, key, order).withColumn(
-        "_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+    fresh = latest_versions(updates, keys, order).withColumn(
+        "_bucket", F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
     current = _read_or_none(spark, path)
     if current is None:
         merged = fresh
     else:
         touched = fresh.select("_bucket").distinct()
         old = current.join(touched, "_bucket", "left_semi").select(*cols, "_bucket")
-        merged = latest_versions(old.unionByName(fresh), key, order).checkpoint()
+        merged = latest_versions(old.unionByName(fresh), keys, order).checkpoint()
     (merged.select(*cols, "_bucket").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(path))
 
