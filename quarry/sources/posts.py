@@ -38,12 +38,18 @@ CSV_OPTIONS = {
 }
 
 
+# Null is written as an unquoted empty field and the empty string as "".  The reader's
+# null marker is a text that never fills a whole field, so an unquoted empty field
+# still reads as null while "" reads as the empty string.
+READ_NULL_MARKER = "\u0001NULL\u0001"
+
+
 def read_quoted_csv(spark: SparkSession, path: str, schema: T.StructType = POSTS_SCHEMA) -> DataFrame:
     """Reads headed, quoted, possibly multi-line CSV files with a declared schema."""
-    return (spark.read.schema(schema).options(**CSV_OPTIONS)
+    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("nullValue", READ_NULL_MARKER)
             .option("multiLine", "true").option("mode", "PERMISSIVE").csv(path))
 
 
 def write_quoted_csv(df: DataFrame, path: str) -> None:
     """Writes `df` as headed CSV that `read_quoted_csv` reads back losslessly."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).option("quoteAll", "true").csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)

@@ -137,7 +137,8 @@ def start_windowed_word_counts(posts: DataFrame, table: str, checkpoint: str,
 
 
 def late_posts(posts: DataFrame, seconds: int = DAY) -> DataFrame:
-    """Rows that arrive too late for their window, with late_seconds past its end + delay."""
+    """Rows that arrive too late for their window, with late_seconds: whole seconds from the
+    window's end to ingested_at, rounded down."""
     windowed = _with_window(posts, seconds)
     end = F.unix_micros(F.col("window_start")) + F.lit(seconds * 1_000_000)
     late_seconds = F.floor((F.unix_micros(F.col("ingested_at")) - end) / F.lit(1_000_000))
