@@ -10,6 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet table `name` of a data folder."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robins a scan over the cluster's cores when it has fewer splits than cores.
+
+    A file with one row group is one task; tokenising or parsing it would then
+    run on a single core.  Large inputs have far more splits than cores, so for
+    them this is a no-op and adds no shuffle.  Call it on a scan (the partition
+    count of a scan is known without running anything).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, folder: str, name: str, spread_out: bool = True) -> DataFrame:
+    """The Parquet table `name` of a data folder, spread over the cores if it is narrow."""
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(df) if spread_out else df
