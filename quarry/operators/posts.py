@@ -39,14 +39,16 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 def upsert_newest(spark: SparkSession, updates: DataFrame, path: str,
                   key: str | Sequence[str] = "post_id", order: str = "ingested_at",
-                  buckets: int = 64) -> None:
+                  buckets: int = 16) -> None:
     """Merges `updates` into the Parquet table at `path`, keeping the newest row per key.
 
     The table is partitioned by a hash bucket of the key.  A merge reads only
     the buckets the updates touch (partition pruning), keeps the newest row per
-    key and overwrites just those buckets (dynamic partition overwrite).  The
-    merged rows are checkpointed first, so the overwrite never reads the files
-    it replaces.  Merging the same rows again changes nothing.
+    key and overwrites just those buckets (dynamic partition overwrite), one
+    writer per bucket so a bucket is one file.  The merged rows are
+    checkpointed first, so the overwrite never reads the files it replaces.
+    Merging the same rows again changes nothing.  Size `buckets` to the table:
+    a bucket should hold a few hundred megabytes.
     """
     keys = [key] if isinstance(key, str) else list(key)
     cols = updates.columns
@@ -59,7 +61,7 @@ def upsert_newest(spark: SparkSession, updates: DataFrame, path: str,
         touched = fresh.select("_bucket").distinct()
         old = current.join(touched, "_bucket", "left_semi").select(*cols, "_bucket")
         merged = latest_versions(old.unionByName(fresh), keys, order).checkpoint()
-    (merged.select(*cols, "_bucket").write.mode("overwrite")
+    (merged.select(*cols, "_bucket").repartition("_bucket").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(path))
 
 

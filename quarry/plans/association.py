@@ -206,15 +206,18 @@ _WS = r"\t-\r\x1c-\x1f\x85\p{Z}"
 # gives 'i' plus a combining dot, and 'ς'), so the SQL maps those two first.
 _I_DOT = "i\u0307"
 
-TOKENS_SQL = rf"""
-docs AS (SELECT post_id, community, created_at, ingested_at, label,
-                coalesce(title, '') || ' ' || coalesce(body, '') AS text FROM posts),
-tok AS (SELECT post_id, community, created_at, ingested_at, label,
-               unnest(list_filter(regexp_split_to_array(lower(
+# The kept tokens of the column `text`, as a DuckDB list.
+TOKEN_LIST_SQL = rf"""list_filter(regexp_split_to_array(lower(
                    regexp_replace(replace(regexp_replace(text, '[^\p{{L}}\p{{N}}_{_WS}]', '', 'g'),
                                           'İ', '{_I_DOT}'),
                                   '(\p{{L}})Σ([^\p{{L}}]|$)', '\1ς\2', 'g')), '[{_WS}]+'),
-                   lambda x: regexp_matches(x, '^\p{{L}}{{3,}}$'))) AS word FROM docs)"""
+                   lambda x: regexp_matches(x, '^\p{{L}}{{3,}}$'))"""
+
+TOKENS_SQL = f"""
+docs AS (SELECT post_id, community, created_at, ingested_at, label,
+                coalesce(title, '') || ' ' || coalesce(body, '') AS text FROM posts),
+tok AS (SELECT post_id, community, created_at, ingested_at, label,
+               unnest({TOKEN_LIST_SQL}) AS word FROM docs)"""
 
 SCORES_SQL = TOKENS_SQL + """,
 counts AS (SELECT word, label, count(*)::BIGINT AS n_wl FROM tok GROUP BY word, label),
@@ -281,3 +284,43 @@ DISTINCTIVE_WORDS_LATEST_POSTS_SQL = TOP_WORDS_WITH_TIES_SQL.replace(
     "(PARTITION BY post_id ORDER BY ingested_at DESC) = 1))", 1)
 
 UPDATE_WORD_LABEL_COUNTS_SQL = WORD_LABEL_COUNTS_SQL
+
+
+def _grouped_ties_sql(group: str) -> str:
+    """Words tied for the top PMI with label '1' within each value of `group` (a SQL expression)."""
+    return "WITH" + TOKENS_SQL + f""",
+g AS (SELECT {group} AS grp, word, label FROM tok),
+counts AS (SELECT grp, word, label, count(*)::BIGINT AS n_wl FROM g GROUP BY ALL),
+lt AS (SELECT grp, label, sum(n_wl)::BIGINT AS n_l FROM counts GROUP BY ALL),
+tot AS (SELECT grp, sum(n_l)::BIGINT AS n FROM lt GROUP BY ALL),
+wt AS (SELECT grp, word, sum(n_wl)::BIGINT AS n_w FROM counts GROUP BY ALL),
+s1 AS (SELECT c.grp, c.word, ln((c.n_wl / w.n_w) * (t.n / l.n_l)) AS pmi
+       FROM counts c JOIN wt w ON c.grp = w.grp AND c.word = w.word
+       JOIN lt l ON c.grp = l.grp AND c.label IS NOT DISTINCT FROM l.label
+       JOIN tot t ON c.grp = t.grp
+       WHERE w.n_w >= 5 AND c.label = '1')
+SELECT grp, word, pmi FROM s1 WHERE pmi = (SELECT max(pmi) FROM s1 x WHERE x.grp = s1.grp)"""
+
+
+DISTINCTIVE_WORDS_BY_COMMUNITY_SQL = _grouped_ties_sql("community")
+
+DISTINCTIVE_WORDS_BY_MONTH_SQL = _grouped_ties_sql("date_trunc('month', created_at)::DATE")
+
+WORD_COUNT_PROFILES_SQL = "WITH" + SCORES_SQL + """
+SELECT word, list(struct_pack(label := label, n_wl := n_wl) ORDER BY label NULLS FIRST) AS labels
+FROM scores GROUP BY word"""
+
+WORD_SCORE_PROFILES_SQL = "WITH" + SCORES_SQL + """
+SELECT word, list(struct_pack(label := label, pmi := pmi) ORDER BY label NULLS FIRST) AS scores
+FROM scores GROUP BY word"""
+
+WORD_COOCCURRENCE_COUNTS_SQL = f"""
+WITH docs AS (SELECT row_number() OVER () AS doc,
+                     coalesce(title, '') || ' ' || coalesce(body, '') AS text FROM posts),
+tok AS (SELECT doc, unnest({TOKEN_LIST_SQL}) AS word FROM docs),
+v AS (SELECT word FROM tok GROUP BY word ORDER BY count(*) DESC, word LIMIT 500),
+c AS (SELECT doc, word, count(*) AS c FROM tok WHERE word IN (SELECT word FROM v) GROUP BY ALL)
+SELECT a.word AS word_a, b.word AS word_b, sum(a.c * b.c)::BIGINT AS value
+FROM c a JOIN c b USING (doc) GROUP BY ALL"""
+
+READ_POSTS_CSV_SQL = "SELECT post_id, community, author, created_at, ingested_at, title, body, label FROM posts"
