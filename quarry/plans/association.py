@@ -198,7 +198,7 @@ def update_word_label_counts(spark: SparkSession, folder: str) -> DataFrame:
     return table.read(spark)
 
 
-# --- reference SQL over the `posts` view (DuckDB dialect) ------------------------------------
+# --- expected results as DuckDB SQL over the `posts` view (DuckDB dialect) ------------------------------------
 
 _WS = r"\t-\r\x1c-\x1f\x85\p{Z}"
 

@@ -135,7 +135,7 @@ def trial_append_once(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(name).select(*TRIAL_NAMES)
 
 
-# --- reference SQL (DuckDB dialect) ----------------------------------------------------------
+# --- expected results as DuckDB SQL ----------------------------------------------------------
 
 def _field(k: int, t: str) -> str:
     raw = f"p[{k + 1}]"

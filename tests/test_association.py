@@ -91,7 +91,7 @@ def test_laws_hold_and_repartitioning_changes_nothing(spark, odd):
     ("word_post_counts", P.WORD_POST_COUNTS_SQL),
     ("distinctive_words_latest_posts", P.DISTINCTIVE_WORDS_LATEST_POSTS_SQL),
 ])
-def test_jobs_match_reference_sql_on_odd_rows(spark, odd, name, sql):
+def test_jobs_match_expected_sql_on_odd_rows(spark, odd, name, sql):
     got = getattr(P, name)(spark, odd).collect()
     want = duck(odd, ["posts"], sql)
     assert as_multiset(got, 6) == as_multiset(want, 6)

@@ -27,14 +27,21 @@ def odd_posts(spark):
     return spark.createDataFrame(ODD_POSTS, POSTS_SCHEMA)
 
 
+def _title_null_as_empty(rows):
+    """An empty title may come back as null; compare titles with null read as empty."""
+    return as_multiset([tuple("" if v is None and i == 5 else v for i, v in enumerate(r)) for r in rows])
+
+
+def _title_empty(df):
+    return df.withColumn("title", F.coalesce("title", F.lit("")))
+
+
 def test_csv_round_trip_keeps_every_character(spark, odd_posts, tmp_path):
     path = str(tmp_path / "csv")
     write_quoted_csv(odd_posts.repartition(2), path)
     back = read_quoted_csv(spark, path)
     assert back.schema == POSTS_SCHEMA
-    norm = lambda rs: as_multiset([tuple("" if v is None and i == 5 else v
-                                         for i, v in enumerate(r)) for r in rs])
-    assert norm(back.collect()) == norm(odd_posts.collect())
+    assert _title_null_as_empty(back.collect()) == _title_null_as_empty(odd_posts.collect())
 
 
 def test_csv_round_trip_of_the_odd_table(spark, odd, tmp_path):
@@ -42,9 +49,9 @@ def test_csv_round_trip_of_the_odd_table(spark, odd, tmp_path):
     path = str(tmp_path / "odd-csv")
     write_quoted_csv(posts, path)
     back = read_quoted_csv(spark, path)
-    fix = lambda df: df.withColumn("title", F.coalesce("title", F.lit("")))
-    assert fix(back).exceptAll(fix(posts)).count() == 0
-    assert fix(posts).exceptAll(fix(back)).count() == 0
+    back, posts = _title_empty(back), _title_empty(posts)
+    assert back.exceptAll(posts).count() == 0
+    assert posts.exceptAll(back).count() == 0
 
 
 def test_latest_versions(odd_posts):
@@ -71,6 +78,6 @@ def test_validation_reasons(odd_posts):
     ("posts_latest_versions", P.POSTS_LATEST_VERSIONS_SQL),
     ("posts_validation", P.POSTS_VALIDATION_SQL),
 ])
-def test_jobs_match_reference_sql(spark, odd, name, sql):
+def test_jobs_match_expected_sql(spark, odd, name, sql):
     got = getattr(P, name)(spark, odd).collect()
     assert as_multiset(got) == as_multiset(duck(odd, ["posts"], sql))

@@ -80,7 +80,7 @@ def test_loads_append_files_in_order(spark, tmp_path):
     assert sorted(r.eid for r in got.collect() if r.eid) == sorted(r.eid for r in want.values() if r.eid)
 
 
-def test_staff_jobs_match_reference_sql(spark, odd):
+def test_staff_jobs_match_expected_sql(spark, odd):
     for name, sql in [("read_staff_delimited", P.READ_STAFF_DELIMITED_SQL),
                       ("staff_invalid_lines", P.STAFF_INVALID_LINES_SQL)]:
         got = getattr(P, name)(spark, odd).collect()
@@ -122,11 +122,14 @@ def test_nulls_are_written_as_backslash_n(spark):
     assert r.date in ("", None)
 
 
-def test_trial_jobs_match_reference_sql(spark, odd):
+def _empty_as_null(rows):
+    return as_multiset([tuple(None if v == "" else v for v in r) for r in rows])
+
+
+def test_trial_jobs_match_expected_sql(spark, odd):
     want = as_multiset(duck(odd, ["trial_rows"], P.APPEND_TRIAL_ROWS_SQL))
-    norm = lambda rs: as_multiset([tuple(None if v == "" else v for v in r) for r in rs])
     for name in ["append_trial_rows", "trial_append_once"]:
-        assert norm(getattr(P, name)(spark, odd).collect()) == want, name
+        assert _empty_as_null(getattr(P, name)(spark, odd).collect()) == want, name
     assert P.create_trial_table(spark, odd).count() == 0
 
 
