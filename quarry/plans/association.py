@@ -324,3 +324,16 @@ SELECT a.word AS word_a, b.word AS word_b, sum(a.c * b.c)::BIGINT AS value
 FROM c a JOIN c b USING (doc) GROUP BY ALL"""
 
 READ_POSTS_CSV_SQL = "SELECT post_id, community, author, created_at, ingested_at, title, body, label FROM posts"
+
+
+def label_totals_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """(month, label, n_l): tokens per label in each UTC month of creation, to show how the
+    label mix drifts.  Token counts come from array sizes, with no explode or word shuffle."""
+    posts = _posts(spark, folder).withColumn("month", F.trunc(utc_date(F.col("created_at")), "month"))
+    docs = A.labelled_text(posts, keep=("month",))
+    return A.label_token_totals(docs, by=("month",)).select("month", "label", "n_l")
+
+
+LABEL_TOTALS_BY_MONTH_SQL = "WITH" + TOKENS_SQL + """
+SELECT date_trunc('month', created_at)::DATE AS month, label, count(*)::BIGINT AS n_l
+FROM tok GROUP BY ALL"""

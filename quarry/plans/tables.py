@@ -46,6 +46,17 @@ def staff_by_store_job(spark: SparkSession, folder: str) -> DataFrame:
     return staff_by_store(D.parse_delimited(_staff_lines(spark, folder)))
 
 
+def staff_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """(line, n_files, n_rows, first_file, last_file) for employee lines that occur more than
+    once, as when a file is loaded again.  A partial/final aggregation per line; no list of
+    files is gathered, so a line found in every file costs no more than any other."""
+    lines = _staff_lines(spark, folder)
+    return (lines.groupBy("line")
+            .agg(F.countDistinct("file").alias("n_files"), F.count(F.lit(1)).alias("n_rows"),
+                 F.min("file").alias("first_file"), F.max("file").alias("last_file"))
+            .where(F.col("n_rows") > 1))
+
+
 def staff_external_table(spark: SparkSession, files_dir: str, database: str | None = None,
                          table: str = "employee") -> DataFrame:
     """Creates the database and the external employee table over `files_dir` (each only
@@ -180,3 +191,8 @@ SELECT id, experiment_name, subject, nullif(date, '') AS date, nullif(result, ''
 FROM trial_rows WHERE {_TRIAL_OK}"""
 
 CREATE_TRIAL_TABLE_SQL = APPEND_TRIAL_ROWS_SQL + " AND false"
+
+STAFF_DUPLICATE_LINES_SQL = """
+SELECT line, count(DISTINCT file)::BIGINT AS n_files, count(*)::BIGINT AS n_rows,
+       min(file) AS first_file, max(file) AS last_file
+FROM staff_lines GROUP BY line HAVING count(*) > 1"""

@@ -90,6 +90,8 @@ def test_laws_hold_and_repartitioning_changes_nothing(spark, odd):
     ("label_distribution", P.LABEL_DISTRIBUTION_SQL),
     ("word_post_counts", P.WORD_POST_COUNTS_SQL),
     ("distinctive_words_latest_posts", P.DISTINCTIVE_WORDS_LATEST_POSTS_SQL),
+    ("label_totals_by_month", P.LABEL_TOTALS_BY_MONTH_SQL),
+    ("distinctive_words_by_month", P.DISTINCTIVE_WORDS_BY_MONTH_SQL),
 ])
 def test_jobs_match_expected_sql_on_odd_rows(spark, odd, name, sql):
     got = getattr(P, name)(spark, odd).collect()

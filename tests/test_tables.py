@@ -85,6 +85,8 @@ def test_staff_jobs_match_expected_sql(spark, odd):
                       ("staff_invalid_lines", P.STAFF_INVALID_LINES_SQL)]:
         got = getattr(P, name)(spark, odd).collect()
         assert as_multiset(got) == as_multiset(duck(odd, ["staff_lines"], sql)), name
+    got = P.staff_duplicate_lines(spark, odd).collect()
+    assert as_multiset(got) == as_multiset(duck(odd, ["staff_lines"], P.STAFF_DUPLICATE_LINES_SQL))
     got = P.staff_by_store_job(spark, odd).collect()
     assert as_multiset(got, 6) == as_multiset(duck(odd, ["staff_lines"], P.STAFF_BY_STORE_SQL), 6)
 
