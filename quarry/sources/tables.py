@@ -18,10 +18,12 @@ def spread(df: DataFrame) -> DataFrame:
     them this is a no-op and adds no shuffle.  Call it on a scan (the partition
     count of a scan is known without running anything).
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect): leave the scan as it is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_table(spark: SparkSession, folder: str, name: str, spread_out: bool = True) -> DataFrame:
