@@ -1,10 +1,10 @@
 """Where jobs keep intermediate and side output.
 
 Jobs never pick a machine-local folder themselves: they read the shared
-folder the cluster names in `spark.checkpoint.dir` and make a fresh,
-uniquely named sub-folder of it per run.  Set that setting (for example with
-`--conf spark.checkpoint.dir=hdfs://.../checkpoints`) before running a job
-that needs scratch space.
+folder the cluster names in `spark.checkpoint.dir` (for example with
+`--conf spark.checkpoint.dir=hdfs://.../checkpoints`) and make a fresh,
+uniquely named sub-folder of it per run.  A session without that setting uses
+a folder beside its warehouse tables, which all executors can reach too.
 """
 
 from __future__ import annotations
@@ -15,12 +15,12 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as the session names it."""
+    """The session's shared checkpoint folder, or one in its warehouse if it names none."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job output")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
