@@ -27,7 +27,7 @@ FIRST_RULE = 49_408
 SYMBOLS = 1 << 16
 ROUNDS = 8
 LEAST_COUNT = 8
-HASH_BITS = 20
+HASH_BITS = 16
 SHARD_SCHEMA = ("part int, shard int, n_ids bigint, doc_ids binary, ends binary, symbols binary, "
                 "rules binary, rule_lengths binary")
 

@@ -8,10 +8,12 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Words remembered by a worker process; the memory is emptied when it is full.
-REMEMBERED_WORDS = 300_000
+#: Words after which a worker process starts a new memory; the one before it is kept too.
+REMEMBERED_WORDS = 400_000
 #: Characters encoded at a time.
 BLOCK_CHARS = 1_000_000
+#: A control character that is one token of its own; it parts words encoded together.
+PART = "\x01"
 
 
 class WordTokenizer:
@@ -26,7 +28,11 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, bytes] = {"": b""}
+        self._part = self._tokenizer.encode(PART, add_special_tokens=False).ids
+        if len(self._part) != 1:
+            raise ValueError("the tokenizer has no single token for the control character that parts words")
+        self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text, in order."""
@@ -41,15 +47,31 @@ class WordTokenizer:
         yield from self._encode(block)
 
     def _encode(self, block: list[list[str]]) -> Iterator[bytes]:
-        words = set().union(*block)
-        new = [w for w in words if w not in self._known]
-        if len(self._known) + len(new) > REMEMBERED_WORDS:
-            self._known = {"": b""}
-            new = [w for w in words if w]
-        for word, e in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._known[word] = np.array(e.ids, "<u4").tobytes()
+        if len(self._known) > REMEMBERED_WORDS:
+            self._older, self._known = self._known, {}
+        known, older, new = self._known, self._older, []
+        for word in set().union(*block).difference(known):
+            if word in older:
+                known[word] = older[word]
+            elif PART in word:
+                known[word] = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            else:
+                new.append(word)
+        known.update(zip(new, self._encode_words(new)))
         for text in block:
-            yield b"".join(map(self._known.__getitem__, text))
+            yield b"".join(map(known.__getitem__, text))
+
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """Each word's ids; the tokenizer gets many words in one text."""
+        for at in range(0, len(words), 1000):
+            some = words[at:at + 1000]
+            encoded, = self._tokenizer.encode_batch_fast([f" {PART} ".join(some)], add_special_tokens=False)
+            ids = np.array(encoded.ids, "<u4")
+            ends = [*(4 * np.flatnonzero(ids == self._part[0])).tolist(), 4 * len(ids)]
+            raw, start = ids.tobytes(), 0
+            for end in ends[:len(some)]:
+                yield raw[start:end]
+                start = end + 4
 
 
 @lru_cache(maxsize=1)

@@ -15,7 +15,7 @@ from quarry.session import fresh_dir
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 ODD = ["", " ", "A  b\n\nc", "It's <|endoftext|> x<|ENDOFTEXT|>", "é ́a ΣΑΣ İ", "a\x1cb c d\x85e\tf\rg",
-       "x" * 5000, "1,234.5%%% 你好 \U0001f600", "\x00 \x7f"]
+       "x" * 5000, "1,234.5%%% 你好 \U0001f600", "\x00 \x7f", "a\x01b \x01 c", "ÀB. c.. D!, e, 5. _. f.\n\u0301, g."]
 
 
 def plain(text, end):
@@ -68,7 +68,9 @@ def test_fullest_fitting_bin_is_used_and_fullest_closes():
 
 def test_grammar_round_trip_and_random_access():
     rng = np.random.default_rng(1)
-    runs = [rng.integers(0, 40, n).astype("<u4") for n in (1, 3000, 2, 9000)] + [np.full(999, 5, "<u4")]
+    phrases = [rng.integers(0, 40, 6).astype("<u4") for _ in range(30)]
+    runs = [np.concatenate([phrases[i] for i in rng.integers(0, 30, n)])[n % 5:] for n in (1, 500, 2, 1500)]
+    runs.append(np.full(999, 5, "<u4"))
     ends = np.cumsum([len(r) for r in runs])
     symbols, symbol_ends, rules = compress(np.concatenate(runs), ends)
     assert len(symbols) < ends[-1] / 2
