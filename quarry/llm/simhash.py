@@ -29,6 +29,8 @@ LEAF = 256
 SAMPLE = 32_768
 #: Fingerprints in a shard: a small share of them all, but not over SHARD_ROWS.
 SHARDS, SHARD_ROWS = 64, 50_000
+#: Tasks that shards are dealt to; their few bytes would otherwise be merged into one or two.
+MOST_TASKS = 10_000
 #: Shingles counted at a time, so that very long texts need little memory.
 BLOCK = 65_536
 
@@ -185,7 +187,7 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 3, distance: int =
         return pa.table({"a": node[linked], "b": node[group[linked]]})
 
     dealt = nodes.where("node is not null").mapInArrow(deal, "shard int, fingerprint bigint, node bigint")
-    links = dealt.groupBy("shard").applyInArrow(search, "a bigint, b bigint")
+    links = dealt.repartition(min(shards, MOST_TASKS), "shard").groupBy("shard").applyInArrow(search, "a bigint, b bigint")
     joined = connected_components(links)
     named = (nodes.join(joined, "node", "left")
              .select("fingerprint", F.coalesce("component", "node").alias("component_id")))
