@@ -26,7 +26,7 @@ DOCUMENTS_PER_LANGUAGE = 3000
 KNOWN_WORDS = 40_000
 ORDERS = (5, 4, 3, 2, 1)
 #: Unseen words whose scores a worker remembers.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 100_000
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -146,9 +146,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str] |
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared.value.predict(t.as_py()) for t in batch.column(len(keep))]
+            found = [shared.value.predict(t.as_py()) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array([x for x, _ in found], pa.string()),
+                [*batch.columns[:len(keep)], pa.array([x for x, _ in found], pa.string()),
                  pa.array([s for _, s in found], pa.float64())], names=[*keep, "lang_pred", "score"])
 
-    return docs.select(*keep, F.col("text").alias("_text")).mapInArrow(predict, schema)
+    return docs.select(*keep, *["text"] * ("text" not in keep)).mapInArrow(predict, schema)

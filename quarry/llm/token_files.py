@@ -69,10 +69,14 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         slots = _slot(chosen)
         rank_at[slots], pair_at[slots] = np.arange(len(chosen)), chosen
         slots = _slot(pairs)
-        rank = np.full(len(pairs) + 2, SYMBOLS, np.int32)
-        rank[1:-1] = np.where((pair_at[slots] == pairs) & inside, rank_at[slots], SYMBOLS)
-        at = np.flatnonzero((rank[1:-1] < rank[:-2]) & (rank[1:-1] <= rank[2:]) & (rank[1:-1] < SYMBOLS))
-        symbols[at] = FIRST_RULE + sum(map(len, rules)) + rank[at + 1]
+        at = np.flatnonzero((pair_at[slots] == pairs) & inside)
+        rank = rank_at[slots[at]]
+        touching = at[1:] == at[:-1] + 1
+        wins = np.ones(len(at), bool)
+        wins[1:] &= ~touching | (rank[1:] < rank[:-1])
+        wins[:-1] &= ~touching | (rank[:-1] <= rank[1:])
+        at, rank = at[wins], rank[wins]
+        symbols[at] = FIRST_RULE + sum(map(len, rules)) + rank
         last[at] = last[at + 1]
         kept = np.ones(len(symbols), bool)
         kept[at + 1] = False
