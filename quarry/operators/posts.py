@@ -13,7 +13,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from quarry.functions.text import WHITESPACE_CLASS
 
@@ -30,44 +29,28 @@ def latest_versions(rows: DataFrame, key: str | Sequence[str] = "post_id",
             .select(*[F.col(f"_r.{c}").alias(c) for c in cols]))
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def upsert_newest(spark: SparkSession, updates: DataFrame, path: str,
-                  key: str | Sequence[str] = "post_id", order: str = "ingested_at",
-                  buckets: int = 16) -> None:
-    """Merges `updates` into the Parquet table at `path`, keeping the newest row per key.
-
-    The table is partitioned by a hash bucket of the key.  A merge reads only
-    the buckets the updates touch (partition pruning), keeps the newest row per
-    key and overwrites just those buckets (dynamic partition overwrite), one
-    writer per bucket so a bucket is one file.  The merged rows are
-    checkpointed first, so the overwrite never reads the files it replaces.
-    Merging the same rows again changes nothing.  Size `buckets` to the table:
-    a bucket should hold a few hundred megabytes.
+                  key: str | Sequence[str] = "post_id", order: str = "ingested_at") -> None:
+    """Merges `updates` into the Parquet table at `path`, which keeps the newest row per key.
+
+    A merge only adds files: the newest updates with their key and order.  Stored
+    files are never replaced, so a merge that stops midway loses nothing, and
+    running it again changes nothing.  `read_upserted` picks the newest row of each
+    key; `compact_upserted` writes those to a new folder once old rows pile up.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    cols = updates.columns
-    fresh = latest_versions(updates, keys, order).withColumn(
-        "_bucket", F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
-    current = _read_or_none(spark, path)
-    if current is None:
-        merged = fresh
-    else:
-        touched = fresh.select("_bucket").distinct()
-        old = current.join(touched, "_bucket", "left_semi").select(*cols, "_bucket")
-        merged = latest_versions(old.unionByName(fresh), keys, order).checkpoint()
-    (merged.select(*cols, "_bucket").repartition("_bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(path))
+    (latest_versions(updates, keys, order).withColumn("_key", F.struct(*keys)).withColumn("_order", F.col(order))
+     .write.mode("append").parquet(path))
 
 
 def read_upserted(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """The rows of an upsert table, without its bucket column."""
-    return spark.read.parquet(path).select(*columns)
+    """`columns` of the newest row of each key in an upsert table."""
+    return latest_versions(spark.read.parquet(path), "_key", "_order").select(*columns)
+
+
+def compact_upserted(spark: SparkSession, path: str, new_path: str) -> None:
+    """Writes the newest rows of the upsert table at `path` to `new_path`, where merges can go on."""
+    latest_versions(spark.read.parquet(path), "_key", "_order").write.parquet(new_path)
 
 
 def _blank(c: str):

@@ -158,7 +158,7 @@ def flatten_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preview_posts(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
-    return _posts(spark, folder).limit(n)
+    return read_table(spark, folder, "posts", spread_out=False).limit(n)
 
 
 def label_distribution(spark: SparkSession, folder: str) -> DataFrame:

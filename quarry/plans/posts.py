@@ -15,15 +15,13 @@ FIRST_LOAD_BEFORE = "2024-07-01 00:00:00+00:00"
 
 
 def posts_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """Builds a post_id-keyed table from the first load, merges the rest (twice, to show
-    a rerun changes nothing) and returns the table."""
+    """Builds a post_id-keyed table from the first load, merges the rest and returns
+    the table."""
     posts = read_table(spark, folder, "posts").select(*POST_COLUMNS)
     cut = F.lit(FIRST_LOAD_BEFORE).cast("timestamp")
     path = fresh_dir(spark, "posts-latest")
     upsert_newest(spark, posts.where(F.col("ingested_at") < cut), path)
-    later = posts.where(F.col("ingested_at") >= cut)
-    upsert_newest(spark, later, path)
-    upsert_newest(spark, later, path)
+    upsert_newest(spark, posts.where(F.col("ingested_at") >= cut), path)
     return read_upserted(spark, path, POST_COLUMNS)
 
 

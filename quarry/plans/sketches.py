@@ -55,9 +55,10 @@ def label_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_classifier_predict_unlabelled(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores every distinct version whose label is null with a model trained on the
-    labelled versions (the held-out split stays out of training)."""
+    """Scores every distinct version whose label is null with a model trained on all
+    labelled versions."""
     path = fresh_dir(spark, "label-classifier")
-    train_label_classifier(spark, folder, path)
-    unlabelled = C.examples(_posts(spark, folder)).where(F.col("label").isNull())
+    examples = C.examples(_posts(spark, folder))
+    C.train(C.labelled(examples)).write().overwrite().save(path)
+    unlabelled = examples.where(F.col("label").isNull())
     return C.score(PipelineModel.load(path), unlabelled)

@@ -60,12 +60,12 @@ def staff_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
 def staff_external_table(spark: SparkSession, files_dir: str, database: str | None = None,
                          table: str = "employee") -> DataFrame:
     """Creates the database and the external employee table over `files_dir` (each only
-    if absent), does it a second time to show that repeating changes nothing, and scans
-    the table by name."""
+    if absent), finds the database in the catalog's list and scans the table by name."""
     database = database or unique_name("staff")
     location = fresh_dir(spark, f"{database}.db")
-    for _ in range(2):
-        D.register_external_table(spark, database, table, files_dir, database_location=location)
+    D.register_external_table(spark, database, table, files_dir, database_location=location)
+    if D.list_databases(spark).where(F.col("namespace") == database).isEmpty():
+        raise RuntimeError(f"database {database} is not listed after its creation")
     return D.scan_table(spark, database, table)
 
 
@@ -93,7 +93,8 @@ def _experiments_db(spark: SparkSession) -> str:
 
 
 def create_trial_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Creates the empty experiments table; a second create must fail and change nothing."""
+    """Creates the experiments table from an empty selection of the trial rows; a second
+    create must fail and change nothing."""
     name = f"`{_experiments_db(spark)}`.experiments"
     T.create_managed_table(spark, name)
     try:
@@ -103,6 +104,7 @@ def create_trial_table(spark: SparkSession, folder: str) -> DataFrame:
             raise
     else:
         raise RuntimeError("creating the experiments table twice did not fail")
+    T.append_rows(_trial_rows(spark, folder).where(F.lit(False)), name, TRIAL_NAMES)
     return spark.table(name)
 
 
@@ -111,7 +113,7 @@ def append_trial_rows(spark: SparkSession, folder: str) -> DataFrame:
     name = f"`{_experiments_db(spark)}`.experiments"
     T.create_managed_table(spark, name)
     ok, _ = T.split_writable(_trial_rows(spark, folder), TRIAL_NAMES)
-    T.append_rows(ok, name, TRIAL_NAMES)
+    T.append_rows(ok.orderBy("batch_id", "row_id"), name, TRIAL_NAMES)
     return spark.table(name)
 
 
@@ -125,8 +127,7 @@ def trial_managed_table(spark: SparkSession, folder: str) -> DataFrame:
     ok, rejected = T.split_writable(rows, TRIAL_NAMES)
     rejected.select("row_id", "batch_id", *TRIAL_NAMES).write.mode("overwrite").parquet(
         fresh_dir(spark, "experiments-rejected"))
-    for (b,) in ok.select("batch_id").distinct().orderBy("batch_id").collect():
-        T.append_rows(ok.where(F.col("batch_id") == F.lit(b)), name, TRIAL_NAMES)
+    T.append_rows(ok.orderBy("batch_id", "row_id"), name, TRIAL_NAMES)
     return spark.table(name)
 
 

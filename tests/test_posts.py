@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import as_multiset, duck
-from quarry.operators.posts import latest_versions, read_upserted, upsert_newest, validation_reasons
+from quarry.operators.posts import compact_upserted, latest_versions, read_upserted, upsert_newest, validation_reasons
 from quarry.plans import posts as P
 from quarry.sources.posts import POST_COLUMNS, POSTS_SCHEMA, read_quoted_csv, write_quoted_csv
 
@@ -68,6 +68,20 @@ def test_upsert_keeps_newest_and_is_idempotent(spark, odd_posts, tmp_path):
     assert as_multiset(got.collect()) == as_multiset(latest_versions(odd_posts).collect())
 
 
+def test_stopped_merge_loses_nothing(spark, odd_posts, tmp_path):
+    path, compacted = str(tmp_path / "target"), str(tmp_path / "compacted")
+    upsert_newest(spark, odd_posts.where(F.col("post_id") == 1), path)
+    left_behind = odd_posts.where(F.col("post_id") == 3)
+    upsert_newest(spark, left_behind, path)
+    assert {r.post_id for r in read_upserted(spark, path, POST_COLUMNS).collect()} == {1, 3}
+    upsert_newest(spark, odd_posts, path)
+    compact_upserted(spark, path, compacted)
+    upsert_newest(spark, left_behind, compacted)
+    want = as_multiset(latest_versions(odd_posts).collect())
+    for table in (path, compacted):
+        assert as_multiset(read_upserted(spark, table, POST_COLUMNS).collect()) == want
+
+
 def test_validation_reasons(odd_posts):
     got = sorted((r.post_id, r.reason, r.n_copies) for r in validation_reasons(odd_posts).collect())
     assert got == [(1, "bad_label", 1), (1, "bad_label", 1), (2, "missing_label", 2),
