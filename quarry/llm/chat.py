@@ -69,7 +69,7 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     for power in reversed(range(len(hops))):
         above = path.join(hops[power].where("up is not null"), ["conv_id", "node"]).select(
             "conv_id", "branch", (F.col("position") - (1 << power)).alias("position"), F.col("up").alias("node"))
-        path = path.union(above)
+        path = saved(path.union(above), "reply-paths")
     return path
 
 
@@ -80,7 +80,7 @@ def format_chats(messages: DataFrame, branches: int = 1, learn_role: str = "assi
     tree.  loss_spans are the (start, length) of the texts of `learn_role` in code
     points, in order.  Null roles and texts count as empty.
     """
-    path = saved(best_branches(messages, branches), "reply-paths")
+    path = best_branches(messages, branches)
     role, text = (escape(F.coalesce(F.col(c), F.lit(""))) for c in ("role", "text"))
     turns = (path.join(messages.select("conv_id", "node", "role", "text"), ["conv_id", "node"])
              .withColumn("head", F.concat(F.lit(TURN), role, F.lit(SAYS))).withColumn("body", text))
