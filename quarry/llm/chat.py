@@ -52,22 +52,24 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     hop = saved(messages.join(known, ["conv_id", "parent"], "left").select(
         "conv_id", "node", F.when(F.col("known"), F.col("parent")).alias("up"),
         F.coalesce("score", F.lit(0.0)).alias("score"), F.lit(1).cast("bigint").alias("steps")), "reply-hops")
-    hops, before = [hop], None
-    while (left := hop.where("up is not null").count()) and left != before:
-        above = hop.select("conv_id", F.col("node").alias("up"), F.col("up").alias("next"),
-                           F.col("score").alias("more"), F.col("steps").alias("further"))
-        hop = saved(hop.join(above, ["conv_id", "up"], "left").select(
-            "conv_id", "node", F.col("next").alias("up"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-            (F.col("steps") + F.coalesce("further", F.lit(0))).alias("steps")), "reply-hops")
-        hops.append(hop)
+    settled, going = hop.where("up is null"), hop.where("up is not null")
+    hops, before = [going], None
+    while (left := going.count()) and left != before:
+        above = settled.union(going).select("conv_id", F.col("node").alias("up"), F.col("up").alias("next"),
+                                            F.col("score").alias("more"), F.col("steps").alias("further"))
+        moved = saved(going.join(above, ["conv_id", "up"]).select(
+            "conv_id", "node", F.col("next").alias("up"), (F.col("score") + F.col("more")).alias("score"),
+            (F.col("steps") + F.col("further")).alias("steps")), "reply-hops")
+        settled, going = settled.union(moved.where("up is null")), moved.where("up is not null")
+        hops.append(going)
         before = left
     best = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("steps"), "node")
     replied = hops[0].select("conv_id", F.col("up").alias("node")).where("node is not null").distinct()
-    path = (hop.where("up is null").join(replied, ["conv_id", "node"], "left_anti")
+    path = (settled.join(replied, ["conv_id", "node"], "left_anti")
             .withColumn("branch", F.row_number().over(best)).where(F.col("branch") <= branches)
             .select("conv_id", "branch", F.col("steps").alias("position"), "node"))
     for power in reversed(range(len(hops))):
-        above = path.join(hops[power].where("up is not null"), ["conv_id", "node"]).select(
+        above = path.join(hops[power], ["conv_id", "node"]).select(
             "conv_id", "branch", (F.col("position") - (1 << power)).alias("position"), F.col("up").alias("node"))
         path = saved(path.union(above), "reply-paths")
     return path
