@@ -18,11 +18,11 @@ within each corpus.
 
 Scale notes.  The token table is never materialised as a shuffle input:
 explode is narrow and the (word, label) count is aggregated map-side before
-the only exchange.  Label totals and the corpus total are derived from those
-counts, so the corpus is tokenised once.  The label-totals side of the join
-has one row per (corpus, label); adaptive execution broadcasts it when its
-measured size is small and otherwise falls back to a sort-merge join with
-skew splitting.
+the only exchange.  The counts are stored once; label totals, the corpus total
+and the scores are derived from them, so the corpus is tokenised once.  Label
+totals and maxima have one row per (corpus, label): they are stored, measured and
+broadcast if small, so the counts are not shuffled by a label that holds
+nearly all of them, nor scores by a value that many words share.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import post_text, tokens
+from quarry.session import small_side, stored
 
 NULL_SAFE = frozenset({"label"})
 
@@ -126,7 +127,7 @@ def attach_totals(counts: DataFrame, totals: DataFrame, by: Sequence[str] = ())
     """
     t = totals.select(*by, "label", "n_l",
                       F.sum("n_l").over(Window.partitionBy(*by)).alias("n"))
-    return _key_join(counts, t, [*by, "label"])
+    return _key_join(counts, small_side(t, "label-totals"), [*by, "label"])
 
 
 def pmi_column() -> Column:
@@ -141,6 +142,7 @@ def pmi_scores(counts: DataFrame, by: Sequence[str] = (), min_count: int = 5,
     Totals are taken from all counts before the frequency filter; negative
     scores are kept.
     """
+    counts = stored(counts, "word-label-counts")
     totals = label_totals(counts, by)
     frequent = with_word_totals(counts, by).where(F.col("n_w") >= F.lit(min_count))
     scored = attach_totals(frequent, totals, by).withColumn("pmi", pmi_column())
@@ -162,11 +164,13 @@ def top_with_ties(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every row whose pmi equals the maximum of its group, however many tie.
 
     The maximum is a partial/final aggregate with one row per group, joined
-    back on (group, pmi): an equi-join, never a rank over a whole label.
+    back on (group, pmi): an equi-join, never a rank over a whole label.  A single
+    maximum is one row and always broadcast.
     """
     best = scores.groupBy(*by).agg(F.max("pmi").alias("_max"))
     if not by:
-        return scores.join(best, F.col("pmi") == F.col("_max"), "left_semi")
+        return scores.join(F.broadcast(best), F.col("pmi") == F.col("_max"), "left_semi")
+    best = small_side(best, "top-scores")
     return _key_join(scores, best, list(by), "left_semi", extra=F.col("pmi") == F.col("_r__max"))
 
 
@@ -193,6 +197,45 @@ def flatten_profiles(prof: DataFrame, name: str = "scores", by: Sequence[str] =
     return prof.select(*by, "word", F.inline(name))
 
 
+def collocations(docs: DataFrame, text: str = "text", min_count: int = 5) -> DataFrame:
+    """(word_a, word_b, n_ab, pmi): neighbouring tokens found together more often than chance.
+
+    Two tokens are neighbours if no kept token stands between them.  Pair counts are
+    stored once; how often a word comes first or second is summed from them, and only
+    pairs found `min_count` times take part in the joins with those sums.
+    """
+    t = tokens(text)
+    rest = F.greatest(F.size(t) - 1, F.lit(0))
+    pairs = docs.select(F.inline(F.arrays_zip(F.slice(t, 1, rest).alias("word_a"), F.slice(t, 2, rest).alias("word_b"))))
+    counts = stored(pairs.toDF("word_a", "word_b").groupBy("word_a", "word_b").agg(F.count(F.lit(1)).alias("n_ab")),
+                    "pair-counts")
+    n = F.lit(counts.agg(F.coalesce(F.sum("n_ab"), F.lit(0))).first()[0]).cast("bigint")
+    first = counts.groupBy("word_a").agg(F.sum("n_ab").alias("n_a"))
+    second = counts.groupBy("word_b").agg(F.sum("n_ab").alias("n_b"))
+    # Decimals, as the products of two counts may not fit 64 bits.
+    wide = [F.col(c).cast("decimal(19,0)") for c in ("n_ab", "n_a", "n_b")]
+    return (counts.where(F.col("n_ab") >= F.lit(min_count)).join(first, "word_a").join(second, "word_b")
+            .where(wide[0] * n.cast("decimal(19,0)") > wide[1] * wide[2])
+            .select("word_a", "word_b", "n_ab", F.log((F.col("n_ab") / F.col("n_a")) * (n / F.col("n_b"))).alias("pmi")))
+
+
+def label_similarity(scores: DataFrame) -> DataFrame:
+    """(label_a, label_b, similarity): cosine of every two labels' positive PMI scores.
+
+    Labels are few and fixed (communities, classes), so a word meets at most that many
+    partners.  One made-up word that every label has with weight 0 yields the pairs that share
+    no word.
+    """
+    weights = stored(scores.where("pmi > 0"), "positive-scores")
+    norms = small_side(weights.groupBy("label").agg(F.sqrt(F.sum(F.col("pmi") * F.col("pmi"))).alias("norm")), "norms")
+    unit = weights.join(norms, "label").select("word", "label", (F.col("pmi") / F.col("norm")).alias("w"))
+    unit = unit.unionByName(norms.select(F.lit("").alias("word"), "label", F.lit(0.0).alias("w")))
+    a = unit.select("word", F.col("label").alias("label_a"), F.col("w").alias("wa"))
+    b = unit.select("word", F.col("label").alias("label_b"), F.col("w").alias("wb"))
+    return (a.join(b, "word").where("label_a < label_b").groupBy("label_a", "label_b")
+            .agg(F.least(F.sum(F.col("wa") * F.col("wb")), F.lit(1.0)).alias("similarity")))
+
+
 # --- jobs ------------------------------------------------------------------------------------
 
 def association_counts(posts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

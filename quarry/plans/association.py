@@ -13,13 +13,14 @@ from quarry.functions.parsing import utc_date
 from quarry.functions.text import tokens
 from quarry.operators import association as A
 from quarry.operators.cooccurrence import cooccurrence_counts
+from quarry.operators.ledger import CountTable
 from quarry.operators.posts import latest_versions
-from quarry.session import fresh_dir
+from quarry.session import fresh_dir, stored
 from quarry.sources.posts import read_quoted_csv
 from quarry.sources.tables import read_table
 from quarry.sources.text_output import read_word_list, write_word_list
 
-PMI_SCHEMA = "word STRING, pmi DOUBLE, label STRING"
+PMI_SCHEMA = "word STRING, label STRING, pmi DOUBLE, label_key STRING"
 
 # Time that splits posts into an initial load and a later update, by ingested_at.
 UPDATE_CUTOFF = "2024-07-01 00:00:00+00:00"
@@ -75,7 +76,7 @@ def restrict_to_vocabulary(spark: SparkSession, folder: str, min_count: int = 5)
 
 
 def attach_label_totals(spark: SparkSession, folder: str, min_count: int = 5) -> DataFrame:
-    counts = _counts(spark, folder)
+    counts = stored(_counts(spark, folder), "word-label-counts")
     frequent = A.with_word_totals(counts).where(F.col("n_w") >= F.lit(min_count))
     return A.attach_totals(frequent, A.label_totals(counts)).select("word", "label", "n_wl", "n_l", "n")
 
@@ -177,24 +178,55 @@ def word_cooccurrence_counts(spark: SparkSession, folder: str, top_n: int = 500)
 
 
 def write_pmi_scores_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Persists all scores as a table partitioned by label (null label in its own partition)."""
+    """Persists all scores as a table partitioned by label.
+
+    A partition is named '=' and the label, or 'null': a folder name alone cannot tell an
+    empty label from none, so the label itself stays in the files.
+    """
     path = fresh_dir(spark, "pmi-scores")
-    _scores(spark, folder).write.mode("overwrite").partitionBy("label").parquet(path)
-    # The declared schema keeps label text as written ('1.0' and 'true' are not inferred).
+    key = F.coalesce(F.concat(F.lit("="), "label"), F.lit("null"))
+    (_scores(spark, folder).withColumn("label_key", key)
+     .write.mode("overwrite").partitionBy("label_key").parquet(path))
     return spark.read.schema(PMI_SCHEMA).parquet(path).select("word", "label", "pmi")
 
 
+def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """(word_a, word_b, n_ab, pmi): set phrases among neighbouring words of the posts."""
+    return A.collocations(A.labelled_text(_posts(spark, folder)))
+
+
+def community_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    """(community_a, community_b, similarity): how alike two communities talk, by the words
+    typical of each."""
+    docs = A.labelled_text(_posts(spark, folder), label="community", keep=())
+    scores = A.pmi_scores(A.word_label_counts(A.tokenize(docs, keep=("label",))))
+    return A.label_similarity(scores).toDF("community_a", "community_b", "similarity")
+
+
+def community_label_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per community, with its topic and language: its posts by their newest version, those
+    labelled '1' and '0', and the share of '1' among these two."""
+    posts = read_table(spark, folder, "posts").select("post_id", "ingested_at", "community", "label")
+    about = read_table(spark, folder, "communities", spread_out=False).select("community", "topic", "lang")
+    count = lambda c: F.count(F.when(c, 1))
+    per = latest_versions(posts).groupBy("community").agg(
+        F.count(F.lit(1)).alias("n_posts"), count(F.col("label") == "1").alias("n_one"),
+        count(F.col("label") == "0").alias("n_zero"))
+    names = posts.select("community").union(about.select("community")).distinct()
+    return (names.join(about, "community", "left").join(per, "community", "left")
+            .fillna(0, ["n_posts", "n_one", "n_zero"])
+            .withColumn("share_one", F.try_divide("n_one", F.col("n_one") + F.col("n_zero")))
+            .select("community", "topic", "lang", "n_posts", "n_one", "n_zero", "share_one"))
+
+
 def update_word_label_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Initial counts before the cut-off, then the later posts merged in as one update."""
-    from quarry.operators.ledger import CountTable
-
     posts = _posts(spark, folder)
     cut = F.lit(UPDATE_CUTOFF).cast("timestamp")
     table = CountTable(fresh_dir(spark, "word-label-counts"), keys=("word", "label"), value="n_wl")
     table.merge(A.association_counts(posts.where(F.col("ingested_at") < cut)), "initial")
     later = A.association_counts(posts.where(F.col("ingested_at") >= cut))
     table.merge(later, "update-2024-07-01")
-    table.merge(later, "update-2024-07-01")
     return table.read(spark)
 
 
@@ -337,3 +369,35 @@ def label_totals_by_month(spark: SparkSession, folder: str) -> DataFrame:
 LABEL_TOTALS_BY_MONTH_SQL = "WITH" + TOKENS_SQL + """
 SELECT date_trunc('month', created_at)::DATE AS month, label, count(*)::BIGINT AS n_l
 FROM tok GROUP BY ALL"""
+
+WORD_COLLOCATIONS_SQL = f"""
+WITH docs AS (SELECT coalesce(title, '') || ' ' || coalesce(body, '') AS text FROM posts),
+t AS (SELECT {TOKEN_LIST_SQL} AS t FROM docs),
+p AS (SELECT unnest(list_zip(t[:-2], t[2:])) AS p FROM t WHERE len(t) > 1),
+c AS (SELECT p[1] AS word_a, p[2] AS word_b, count(*) AS n_ab FROM p GROUP BY ALL),
+s AS (SELECT *, sum(n_ab) OVER (PARTITION BY word_a) AS n_a, sum(n_ab) OVER (PARTITION BY word_b) AS n_b,
+             sum(n_ab) OVER () AS n FROM c)
+SELECT word_a, word_b, n_ab::BIGINT AS n_ab, ln((n_ab / n_a) * (n / n_b)) AS pmi
+FROM s WHERE n_ab >= 5 AND n_ab * n > n_a * n_b"""
+
+COMMUNITY_SIMILARITY_SQL = "WITH" + TOKENS_SQL + """,
+c AS (SELECT word, community, count(*) AS n_wc FROM tok GROUP BY ALL),
+s AS (SELECT *, sum(n_wc) OVER (PARTITION BY word) AS n_w, sum(n_wc) OVER (PARTITION BY community) AS n_c,
+             sum(n_wc) OVER () AS n FROM c),
+w AS (SELECT word, community, ln((n_wc / n_w) * (n / n_c)) AS v FROM s
+      WHERE n_w >= 5 AND ln((n_wc / n_w) * (n / n_c)) > 0),
+norms AS (SELECT community, sqrt(sum(v * v)) AS norm FROM w GROUP BY community),
+dots AS (SELECT a.community AS a, b.community AS b, sum(a.v * b.v) AS dot FROM w a JOIN w b USING (word)
+         WHERE a.community < b.community GROUP BY ALL)
+SELECT x.community AS community_a, y.community AS community_b, coalesce(dot, 0) / (x.norm * y.norm) AS similarity
+FROM norms x JOIN norms y ON x.community < y.community
+LEFT JOIN dots ON dots.a = x.community AND dots.b = y.community"""
+
+COMMUNITY_LABEL_RATES_SQL = """
+WITH latest AS (SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY ingested_at DESC) = 1),
+names AS (SELECT community FROM posts UNION SELECT community FROM communities)
+SELECT n.community, any_value(c.topic) AS topic, any_value(c.lang) AS lang, count(l.post_id) AS n_posts,
+       count(*) FILTER (l.label = '1') AS n_one, count(*) FILTER (l.label = '0') AS n_zero,
+       count(*) FILTER (l.label = '1') / nullif(count(*) FILTER (l.label IN ('0', '1')), 0) AS share_one
+FROM names n LEFT JOIN communities c USING (community) LEFT JOIN latest l ON l.community = n.community
+GROUP BY n.community"""

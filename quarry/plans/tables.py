@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.posts import latest_versions
 from quarry.session import fresh_dir, unique_name
 from quarry.sources import delimited as D
 from quarry.sources import managed as T
@@ -135,16 +136,28 @@ def trial_append_once(spark: SparkSession, folder: str) -> DataFrame:
     """Appends batches exactly once across a stop and a restart.
 
     The first run sees only the first half of the batches (as if it stopped
-    there); the restart sees them all, skips the committed ones and appends the
-    rest.  Returns the final scan of the declared columns.
+    there); the restart sees them all, skips the recorded ones and appends the
+    rest.  Returns the final scan.
     """
-    name = f"`{_experiments_db(spark)}`.experiments_batches"
-    T.create_managed_table(spark, name, partition_by="batch_id")
+    table = T.BatchTable(spark, f"`{_experiments_db(spark)}`.experiments_batches")
     ok, _ = T.split_writable(_trial_rows(spark, folder), TRIAL_NAMES)
     half = ok.agg(F.percentile_approx("batch_id", 0.5)).first()[0]
-    T.append_batches_once(spark, ok.where(F.col("batch_id") <= F.lit(half)), name, TRIAL_NAMES)
-    T.append_batches_once(spark, ok, name, TRIAL_NAMES)
-    return spark.table(name).select(*TRIAL_NAMES)
+    table.append(ok.where(F.col("batch_id") <= F.lit(half)))
+    table.append(ok)
+    return table.read()
+
+
+def staff_master_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Builds a warehouse-owned table with one row per employee: the last usable line, by file
+    and line number.  Unusable lines go to a side output."""
+    database = unique_name("staff")
+    D.create_database(spark, database, fresh_dir(spark, f"{database}.db"))
+    lines = D.checked_lines(_staff_lines(spark, folder), keep=("file", "line_no"), required=("eid",))
+    (lines.where("reason IS NOT NULL").select("file", "line_no", "line", "reason", "column")
+     .write.parquet(fresh_dir(spark, "staff-unusable")))
+    usable = lines.where("reason IS NULL").select(F.struct("file", "line_no").alias("position"), *STAFF_NAMES)
+    return T.create_table_from(latest_versions(usable, "eid", "position").select(*STAFF_NAMES),
+                               f"`{database}`.employee_master")
 
 
 # --- expected results as DuckDB SQL ----------------------------------------------------------
@@ -197,3 +210,8 @@ STAFF_DUPLICATE_LINES_SQL = """
 SELECT line, count(DISTINCT file)::BIGINT AS n_files, count(*)::BIGINT AS n_rows,
        min(file) AS first_file, max(file) AS last_file
 FROM staff_lines GROUP BY line HAVING count(*) > 1"""
+
+STAFF_MASTER_TABLE_SQL = f"""
+SELECT {', '.join(STAFF_NAMES)} FROM ({READ_STAFF_DELIMITED_SQL}) s
+WHERE eid IS NOT NULL AND (file, line_no) NOT IN (SELECT (file, line_no) FROM ({STAFF_INVALID_LINES_SQL}))
+QUALIFY row_number() OVER (PARTITION BY eid ORDER BY file DESC, line_no DESC) = 1"""

@@ -11,7 +11,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# A table is broadcast by hand only if its rows take at most this many bytes as text.
+BROADCAST_BYTES = 32 << 20
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -31,6 +35,24 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """`df` written once to a new shared folder and read back: later uses repeat none of its work."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_side(df: DataFrame, name: str) -> DataFrame:
+    """The side of a join that is expected to be small, stored and measured.
+
+    It is marked for broadcast if its rows take at most BROADCAST_BYTES; a larger
+    one is returned as it is, and the join shuffles.
+    """
+    table = stored(df, name)
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct(*table.columns))))).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+
+
 def unique_name(prefix: str) -> str:
     """A catalog-safe unique identifier such as a database name."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"

@@ -23,7 +23,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Declared columns of the employee table, in file order.
@@ -72,28 +72,36 @@ def read_delimited(spark: SparkSession, path: str, columns: Sequence[tuple[str,
     return parse_delimited(lines, columns, sep)
 
 
-def invalid_lines(lines: DataFrame, columns: Sequence[tuple[str, str]] = STAFF_COLUMNS,
-                  sep: str = ",", line: str = "line", keep: Sequence[str] = ()) -> DataFrame:
-    """(keep..., line, reason, column) for lines that do not fit the declared layout.
+def checked_lines(lines: DataFrame, columns: Sequence[tuple[str, str]] = STAFF_COLUMNS,
+                  sep: str = ",", line: str = "line", keep: Sequence[str] = (),
+                  required: Sequence[str] = ()) -> DataFrame:
+    """(keep..., line, reason, column, declared columns) for every line.
 
-    'field_count' when the line has another number of fields (a blank line has
-    one); otherwise 'bad_number' naming the first numeric field that is neither
-    '\\N', empty, nor an integer fitting its type.
+    The reason is null if the line fits the declared layout.  It is 'field_count' when the
+    line has another number of fields (a blank line has one); otherwise 'bad_number' naming
+    the first numeric field that is neither '\\N', empty, nor an integer fitting its
+    type.  A numeric field in `required` must be such an integer.
     """
-    parts = F.expr(split_sql(f"`{line}`", sep))
-    staged = lines.select(*keep, line, parts.alias("_p"))
-    bad: Column | None = None
-    for k, (name, t) in reversed(list(enumerate(columns))):
-        if t.upper() not in NUMERIC:
-            continue
-        raw = F.get(F.col("_p"), k)
-        fits = F.expr(field_sql(k, t)).isNotNull() | raw.isin("\\N", "")
-        bad = F.when(~fits, F.lit(name)) if bad is None else F.when(~fits, F.lit(name)).otherwise(bad)
-    n = len(columns)
-    reason = F.when(F.size("_p") != n, F.lit("field_count")).when(bad.isNotNull(), F.lit("bad_number"))
-    column = F.when(F.size("_p") == n, bad)
-    return (staged.select(*keep, line, reason.alias("reason"), column.alias("column"))
-            .where(F.col("reason").isNotNull()))
+    staged = lines.select(*keep, line, F.expr(split_sql(f"`{line}`", sep)).alias("_p"))
+    bad = []
+    for k, (name, t) in enumerate(columns):
+        if t.upper() in NUMERIC:
+            fits = F.expr(field_sql(k, t)).isNotNull()
+            if name not in required:
+                fits = fits | F.get(F.col("_p"), k).isin("\\N", "")
+            bad.append(F.when(~fits, F.lit(name)))
+    right_count = F.size("_p") == len(columns)
+    column = F.when(right_count, F.coalesce(*bad, F.lit(None)))
+    reason = F.when(~right_count, F.lit("field_count")).when(column.isNotNull(), F.lit("bad_number"))
+    return staged.select(*keep, line, reason.alias("reason"), column.alias("column"),
+                         *[F.expr(field_sql(k, t)).alias(n) for k, (n, t) in enumerate(columns)])
+
+
+def invalid_lines(lines: DataFrame, columns: Sequence[tuple[str, str]] = STAFF_COLUMNS,
+                  sep: str = ",", line: str = "line", keep: Sequence[str] = ()) -> DataFrame:
+    """(keep..., line, reason, column) for lines that do not fit the declared layout."""
+    return (checked_lines(lines, columns, sep, line, keep).where(F.col("reason").isNotNull())
+            .select(*keep, line, "reason", "column"))
 
 
 def _quote_path(path: str) -> str:

@@ -6,20 +6,18 @@ separator, with null as '\\N'.  An unquoted file cannot hold its own separator
 or a line break, so rows whose values hold a tab, CR, LF or '\\x01' are split
 off before writing rather than corrupting the table.
 
-Batch appends are exactly-once: the batch table is partitioned by batch id and
-each batch is written by INSERT OVERWRITE of its own partition.  A batch lands in one
-job commit (never half), a rerun of a batch replaces its own partition instead
-of adding to it, and the committed batches are simply the partitions present.
+The text '\\N' itself therefore reads back as null.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import stored, unique_name
+
 # Declared columns of the experiments table; `date` stays text.
 TRIAL_COLUMNS: list[tuple[str, str]] = [
     ("id", "INT"), ("experiment_name", "STRING"), ("subject", "STRING"), ("date", "STRING"),
@@ -31,8 +29,9 @@ UNWRITABLE = "[\\t\\n\\r\\x01]"
 
 
 def _options(sep: str) -> str:
+    # No stored value holds '\x01', so with it as the quote no character of a value is special.
     s = sep.replace("\\", "\\\\").replace("\t", "\\t").replace("\x01", "\\u0001")
-    return (f"OPTIONS (sep '{s}', quote '', escape '', nullValue '\\\\N', emptyValue '', "
+    return (f"OPTIONS (sep '{s}', quote '\\u0001', escape '\\u0001', nullValue '\\\\N', emptyValue '', "
             f"ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false', lineSep '\\n')")
 
 
@@ -68,25 +67,46 @@ def append_rows(rows: DataFrame, table: str, columns: Sequence[str]) -> None:
     rows.select(*columns).write.insertInto(table)
 
 
-def committed_batches(spark: SparkSession, table: str, batch: str = "batch_id") -> DataFrame:
-    """The batch ids already committed to a batch table (answered from partition metadata)."""
-    return spark.table(table).select(batch).distinct()
+def create_table_from(rows: DataFrame, name: str) -> DataFrame:
+    """Creates a warehouse-owned table with the rows, columns and types of a DataFrame; fails,
+    changing nothing, if the table exists."""
+    rows.write.mode("errorifexists").format("parquet").saveAsTable(name)
+    return rows.sparkSession.table(name)
 
 
-def append_batches_once(spark: SparkSession, rows: DataFrame, table: str, columns: Sequence[str],
-                        batch: str = "batch_id") -> list[int]:
-    """Appends each batch of `rows` not yet in `table`, in batch order; returns those written.
+class BatchTable:
+    """A managed delimited table to which each batch of rows is appended exactly once.
 
-    Only the list of batch ids (one small number per batch) reaches the driver.
+    Every run writes all pending batches with one insert into a partition of its own and then
+    records them, in one file, in the table `<name>_log`.  A run that stops before that
+    leaves no record; the next one takes the same run number and replaces its partition.
+    Readers see the recorded runs only, so never half a batch.
     """
-    done = committed_batches(spark, table, batch)
-    todo = [r[0] for r in rows.select(batch).distinct().join(done, batch, "left_anti")
-            .orderBy(batch).collect()]
-    view = f"_batch_{uuid.uuid4().hex[:12]}"
-    cols = ", ".join(f"`{c}`" for c in columns)
-    for b in todo:
-        rows.where(F.col(batch) == F.lit(b)).select(*columns).createOrReplaceTempView(view)
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{batch}` = {int(b)}) "
-                  f"SELECT {cols} FROM {view}")
-    spark.catalog.dropTempView(view)
-    return todo
+
+    def __init__(self, spark: SparkSession, name: str, columns: Sequence[tuple[str, str]] = TRIAL_COLUMNS,
+                 batch: str = "batch_id"):
+        self.spark, self.name, self.log, self.batch = spark, name, f"{name}_log", batch
+        self.columns = [c for c, _ in columns]
+        if not spark.catalog.tableExists(name):
+            create_managed_table(spark, name, columns, partition_by="run")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.log} (`{batch}` BIGINT, run BIGINT) USING parquet")
+
+    def append(self, rows: DataFrame) -> int:
+        """Appends the batches not recorded yet, in batch order; returns how many there were."""
+        log = self.spark.table(self.log)
+        pending = rows.join(log, self.batch, "left_anti")
+        batches = stored(pending.select(self.batch).distinct(), "pending-batches")
+        found = batches.count()
+        if found:
+            run = log.agg(F.coalesce(F.max("run") + 1, F.lit(0))).first()[0]
+            view = unique_name("pending")
+            pending.orderBy(self.batch).select(*self.columns).createOrReplaceTempView(view)
+            self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} PARTITION (run = {run}) SELECT * FROM {view}")
+            self.spark.catalog.dropTempView(view)
+            batches.withColumn("run", F.lit(run).cast("bigint")).coalesce(1).write.insertInto(self.log)
+        return found
+
+    def read(self) -> DataFrame:
+        """The rows of all recorded runs."""
+        runs = self.spark.table(self.log).select("run").distinct()
+        return self.spark.table(self.name).join(runs, "run", "left_semi").select(*self.columns)

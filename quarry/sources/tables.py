@@ -9,24 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robins a scan over the cluster's cores when it has fewer splits than cores.
-
-    A file with one row group is one task; tokenising or parsing it would then
-    run on a single core.  Large inputs have far more splits than cores, so for
-    them this is a no-op and adds no shuffle.  Call it on a scan (the partition
-    count of a scan is known without running anything).
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect): leave the scan as it is
-        return df
-    return df.repartition(cores) if splits < cores else df
+# Session setting for tables whose files hold a single row group, which Spark reads in one
+# task: the number of partitions to deal their rows to.  Unset, a scan adds no shuffle.
+SCAN_PARTITIONS = "quarry.scan.partitions"
 
 
 def read_table(spark: SparkSession, folder: str, name: str, spread_out: bool = True) -> DataFrame:
-    """The Parquet table `name` of a data folder, spread over the cores if it is narrow."""
+    """The Parquet table `name` of a data folder; `spread_out` lets SCAN_PARTITIONS apply to it."""
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return spread(df) if spread_out else df
+    partitions = spark.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions and spread_out else df

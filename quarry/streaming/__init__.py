@@ -11,5 +11,5 @@ where the last committed micro-batch ended.  Sinks are exactly-once:
 Event-time windows are UTC-aligned.  Lateness is decided row by row from the
 row's own ingested_at (late when it arrives more than the allowed delay after
 its window's end), so results do not depend on how rows are cut into
-micro-batches; the watermark only bounds how long window state is kept.
+micro-batches, and no watermark drops a row unseen.
 """

@@ -19,9 +19,10 @@ from quarry.operators import association as A
 from quarry.operators import matrix as M
 from quarry.operators.ledger import CountTable
 from quarry.operators.posts import read_upserted, upsert_newest
+from quarry.session import stored
 from quarry.sources.delimited import STAFF_COLUMNS, parse_delimited
 from quarry.sources.posts import POST_COLUMNS, POSTS_SCHEMA
-from quarry.streaming.sinks import write_batch
+from quarry.streaming.sinks import read_batches, write_batch
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -31,6 +32,8 @@ DAY = 86400
 # A row is late for its window when it arrives more than this long after the window's end.
 ALLOWED_LATENESS = 2 * DAY
 
+KEY_SCHEMA = "post_id BIGINT, ingested_at TIMESTAMP"
+
 MATRIX_LINE_SCHEMA = "problem_id BIGINT, file STRING, line_no BIGINT, line STRING"
 
 
@@ -111,29 +114,40 @@ def start_latest_posts_upsert(posts: DataFrame, table: str, checkpoint: str,
     return _start(posts, checkpoint, trigger, "append", sink)
 
 
-def start_dedup_posts(posts: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-                      delay: str = "1 day") -> StreamingQuery:
+def start_dedup_posts(posts: DataFrame, path: str, checkpoint: str,
+                      trigger: dict | None = None) -> StreamingQuery:
     """Passes each distinct (post_id, ingested_at) once; re-deliveries are dropped.
 
-    Deduplication state is kept per key until the watermark on ingested_at
-    passes it, so state stays bounded by `delay` of arrivals.
+    A batch is compared with the keys that earlier batches stored for the same span of
+    ingested_at.  So a row may arrive any time late, and no state grows in memory; as
+    rows come roughly in order, the scan skips nearly all older files.
     """
-    distinct = posts.withWatermark("ingested_at", delay).dropDuplicates(["post_id", "ingested_at"])
-    return _start(distinct, checkpoint, trigger, "append", fmt="parquet", path=path)
+    keys = ["post_id", "ingested_at"]
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(keys)
+        if batch_id:
+            first, last = batch.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+            known = (batch.sparkSession.read.schema(f"{KEY_SCHEMA}, _batch BIGINT").parquet(path)
+                     .where((F.col("_batch") < batch_id) & F.col("ingested_at").between(F.lit(first), F.lit(last))))
+            rows = rows.join(known, keys, "left_anti")
+        write_batch(rows.select(*POST_COLUMNS), path, batch_id)
+    return _start(posts, checkpoint, trigger, "append", sink)
 
 
 def start_windowed_word_counts(posts: DataFrame, table: str, checkpoint: str,
                                trigger: dict | None = None) -> StreamingQuery:
     """(window_start, word, label, n_wl) per UTC day of created_at, late rows left out.
 
-    A window's state is dropped once the watermark (the latest window start
-    seen, less four days) passes it; by then no on-time row for it can arrive.
+    Each batch adds its counts under its own id, so a replay replaces rather than re-adds.
+    No window is ever closed: a post dated in the future costs no other post its count.
     """
-    on_time = (_with_window(posts, DAY).where("_on_time")
-               .withWatermark("window_start", "4 days"))
-    counts = A.association_counts(on_time, by=("window_start",))
-    return _start(counts, checkpoint, trigger, "update",
-                  _keyed_sink(table, ["window_start", "word", "label"]))
+    counts = CountTable(table, keys=("window_start", "word", "label"), value="n_wl")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        on_time = _with_window(batch, DAY).where("_on_time")
+        counts.merge(A.association_counts(on_time, by=("window_start",)), str(batch_id))
+    return _start(posts, checkpoint, trigger, "append", sink)
 
 
 def late_posts(posts: DataFrame, seconds: int = DAY) -> DataFrame:
@@ -160,19 +174,19 @@ def start_community_hourly_posts(posts: DataFrame, table: str, checkpoint: str,
                                  trigger: dict | None = None) -> StreamingQuery:
     """Distinct posts per community and UTC hour of created_at, late rows left out.
 
-    Each (community, hour, post_id) passes a watermarked deduplication once;
-    each micro-batch then adds its new posts per (community, hour) to a count
-    table under its batch id, so a replay replaces rather than re-adds.
+    Each batch stores its distinct (community, hour, post_id); `read_hourly_posts` counts
+    them, so a post that comes again in a later batch still counts once.
     """
-    firsts = (_with_window(posts, HOUR).where("_on_time")
-              .withWatermark("window_start", "3 days")
-              .dropDuplicates(["community", "window_start", "post_id"]))
-    counts = CountTable(table, keys=("community", "window_start"), value="n_posts")
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        per = batch.groupBy("community", "window_start").agg(F.count(F.lit(1)).alias("n_posts"))
-        counts.merge(per, str(batch_id))
-    return _start(firsts, checkpoint, trigger, "append", sink)
+        write_batch(_with_window(batch, HOUR).where("_on_time")
+                    .select("community", "window_start", "post_id").distinct(), table, batch_id)
+    return _start(posts, checkpoint, trigger, "append", sink)
+
+
+def read_hourly_posts(spark: SparkSession, table: str) -> DataFrame:
+    """(community, window_start, n_posts) from the posts stored by the hourly job."""
+    return (read_batches(spark, table).distinct().groupBy("community", "window_start")
+            .agg(F.count(F.lit(1)).alias("n_posts")))
 
 
 def start_posts_to_table(posts: DataFrame, path: str, checkpoint: str,
@@ -220,6 +234,34 @@ def start_matrix_line_validation(lines: DataFrame, accepted_path: str, rejected_
     return _start(classified, checkpoint, trigger, "append", sink)
 
 
+def start_matrix_multiply(lines: DataFrame, problems: DataFrame, cells_table: str, product_table: str,
+                          checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keeps every problem's full product current as coordinate lines arrive.
+
+    Each batch is merged into the stored coordinates, where the greatest (file, line_no)
+    wins whenever it arrives.  Then only the product rows of A rows it names and the product
+    columns of B columns it names are computed anew, from the stored coordinates.
+    """
+    cell = ["problem_id", "matrix", "i", "j"]
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        entries = stored(M.read_matrix_entries(batch).withColumn("position", F.struct("file", "line_no"))
+                         .select(*cell, "value", "position"), "matrix-entries")
+        upsert_newest(spark, entries, cells_table, cell, "position")
+        cells = stored(read_upserted(spark, cells_table, [*cell, "value"])
+                       .join(entries.select("problem_id").distinct(), "problem_id", "left_semi"), "matrix-cells")
+        parts = []
+        for matrix, index in (("A", "i"), ("B", "j")):
+            named = entries.where(F.col("matrix") == matrix).select("problem_id", index).distinct()
+            side = cells.where(F.col("matrix") == matrix).join(named, ["problem_id", index], "left_semi")
+            other = cells.where(F.col("matrix") != matrix)
+            parts.append(M.multiply(side.select(*cell, "value").unionByName(other), problems)
+                         .join(named, ["problem_id", index], "left_semi").select("problem_id", "i", "j", "value"))
+        _keyed_sink(product_table, ["problem_id", "i", "j"])(parts[0].unionByName(parts[1]), batch_id)
+    return _start(lines, checkpoint, trigger, "append", sink)
+
+
 def start_staff_file_ingest(lines: DataFrame, path: str, checkpoint: str,
                             trigger: dict | None = None) -> StreamingQuery:
     """Appends the typed rows of each newly landed employee file to a Parquet table."""
