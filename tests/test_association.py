@@ -92,6 +92,8 @@ def test_laws_hold_and_repartitioning_changes_nothing(spark, odd):
     ("distinctive_words_latest_posts", P.DISTINCTIVE_WORDS_LATEST_POSTS_SQL),
     ("label_totals_by_month", P.LABEL_TOTALS_BY_MONTH_SQL),
     ("distinctive_words_by_month", P.DISTINCTIVE_WORDS_BY_MONTH_SQL),
+    ("community_similarity", P.COMMUNITY_SIMILARITY_SQL),
+    ("word_collocations", P.WORD_COLLOCATIONS_SQL),
 ])
 def test_jobs_match_expected_sql_on_odd_rows(spark, odd, name, sql):
     got = getattr(P, name)(spark, odd).collect()
@@ -120,6 +122,8 @@ def test_no_python_or_cross_join_in_flagship_plan(spark, odd):
     plan = df._jdf.queryExecution().executedPlan().toString()
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan
+    plan = P.word_label_counts(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan
     scans = re.findall(r"FileScan parquet \[([^\]]*)\]", plan)
     assert scans and all(re.sub(r"#\d+", "", s) == "title,body,label" for s in scans)
 
@@ -127,3 +131,56 @@ def test_no_python_or_cross_join_in_flagship_plan(spark, odd):
 def test_scores_are_finite(spark, odd):
     for r in P.pmi_scores(spark, odd).collect():
         assert math.isfinite(r.pmi)
+
+
+def test_counts_are_not_shuffled_by_label_nor_scores_by_value(spark, odd):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (P.attach_label_totals, P.top_words_with_ties, P.distinctive_words_all_labels):
+            plan = job(spark, odd)._jdf.queryExecution().executedPlan().toString()
+            assert not re.search(r"hashpartitioning\([^)]*(label|pmi)#", plan), job
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def posts_folder(spark, path, rows):
+    """A data folder whose posts have the given (post_id, community, day, title, label)."""
+    df = spark.createDataFrame(rows, "post_id bigint, community string, day int, title string, label string")
+    (df.selectExpr("post_id", "community", "'u' AS author", "timestamp_seconds(1714550400 + day * 86400) AS created_at",
+                   "timestamp_seconds(1714550400 + day * 86400) AS ingested_at", "title", "CAST(NULL AS STRING) AS body", "label")
+     .write.parquet(f"{path}/posts.parquet"))
+    return str(path)
+
+
+@pytest.fixture(scope="module")
+def tiny(spark, tmp_path_factory):
+    # Made-up posts: 'tea' five times under '1' and '0', 'fog' five times under '' only.
+    path = tmp_path_factory.mktemp("tiny")
+    spark.createDataFrame([("c", "en", "food"), ("e", "de", "none")], "community string, lang string, topic string") \
+        .write.parquet(f"{path}/communities.parquet")
+    return posts_folder(spark, path, [(1, "c", 0, "tea tea tea", "1"), (2, "c", 0, "tea", "0"), (2, "d", 1, "tea rare", "0"),
+                                      (3, "d", 0, "fog fog fog fog fog fog", "")])
+
+
+def test_jobs_on_known_posts(spark, tiny):
+    def rows(df):
+        return sorted(map(tuple, df.collect()))
+    assert rows(P.label_totals(spark, tiny)) == [("", 6), ("0", 3), ("1", 3)]
+    assert rows(P.corpus_total(spark, tiny)) == [(12,)]
+    assert rows(P.word_totals(spark, tiny)) == [("fog", 6), ("rare", 1), ("tea", 5)]
+    assert rows(P.write_word_list_job(spark, tiny)) == [("fog",), ("tea",)]
+    assert rows(P.restrict_to_vocabulary(spark, tiny)) == [("fog", "", 6), ("tea", "0", 2), ("tea", "1", 3)]
+    assert rows(P.attach_label_totals(spark, tiny)) == [("fog", "", 6, 6, 12), ("tea", "0", 2, 3, 12), ("tea", "1", 3, 3, 12)]
+    assert rows(P.word_post_counts(spark, tiny)) == [("fog", "", 1), ("rare", "0", 1), ("tea", "0", 1), ("tea", "1", 1)]
+    scores = {(w, c): s for w, c, s in rows(P.write_pmi_scores_table(spark, tiny))}
+    assert scores == pytest.approx({("fog", ""): math.log(2), ("tea", "0"): math.log(1.6), ("tea", "1"): math.log(2.4)})
+    assert rows(P.community_label_rates(spark, tiny)) == [
+        ("c", "food", "en", 1, 1, 0, 1.0), ("d", None, None, 2, 0, 1, 0.0), ("e", "none", "de", 0, 0, 0, None)]
+
+
+def test_neighbours_and_alike_communities(spark, tiny):
+    # Eight pairs: 'tea tea' twice, 'tea rare' once and 'fog fog' five times.
+    assert [(r.word_a, r.word_b, r.n_ab, r.pmi) for r in P.word_collocations(spark, tiny).collect()] == \
+        [("fog", "fog", 5, pytest.approx(math.log(8 / 5)))]
+    assert [tuple(r) for r in P.community_similarity(spark, tiny).collect()] == [("c", "d", 0.0)]

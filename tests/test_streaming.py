@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from helpers import as_multiset
 from quarry.operators import association as A
+from quarry.operators import matrix as M
+from quarry.operators.ledger import CountTable
 from quarry.sources.posts import POSTS_SCHEMA
 from quarry.streaming import jobs as J
 from quarry.streaming.sinks import read_batches
@@ -81,7 +83,34 @@ def test_latest_posts_upsert(spark, tmp_path, run):
 def test_windowed_counts_drop_late_rows(spark, tmp_path, run):
     table = str(tmp_path / "daily")
     run(lambda s, c: J.start_windowed_word_counts(s, table, c))
-    got = J.read_keyed(spark, table, ["window_start", "word", "label", "n_wl"])
+    got = CountTable(table, ["window_start", "word", "label"], "n_wl").read(spark)
     assert got.where(F.col("word") == "late").count() == 0
     alpha = got.where(F.col("word") == "alpha").first()
     assert alpha.n_wl == 2 + 2 + 3
+
+
+def test_hourly_posts_count_a_post_once(spark, tmp_path, run):
+    table = str(tmp_path / "hourly")
+    run(lambda s, c: J.start_community_hourly_posts(s, table, c))
+    got = {r.window_start.hour: r.n_posts for r in J.read_hourly_posts(spark, table).collect()}
+    assert got == {10: 1, 11: 1, 12: 1}  # post 4 came too late
+
+
+# Made-up lines: A(1,1) is overwritten later, B(1,2) first arrives in its later version.
+LINE_BATCHES = [
+    [(1, "first.txt", 1, "A,1,1,2"), (1, "second.txt", 5, "B,1,2,7"), (1, "second.txt", 1, "B,1,1,3")],
+    [(1, "first.txt", 9, "A,1,1,5"), (1, "second.txt", 2, "B,1,2,100"), (1, "first.txt", 3, "A,2,2,1"), (2, "first.txt", 1, "no")],
+]
+
+
+def test_streamed_product_follows_overwritten_entries(spark, tmp_path):
+    src, cells, out, ckpt = (str(tmp_path / n) for n in ("src", "cells", "out", "ckpt"))
+    problems = spark.createDataFrame([(1, 2, 2, 2), (2, 1, 1, 1)], "problem_id bigint, m int, k int, p int")
+    for batch in LINE_BATCHES:
+        spark.createDataFrame(batch, J.MATRIX_LINE_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        J.start_matrix_multiply(J.read_matrix_lines_stream(spark, src), problems, cells, out, ckpt).awaitTermination()
+    got = sorted((r.i, r.j, r.value) for r in J.read_keyed(spark, out, ["i", "j", "value"]).collect())
+    assert got == [(1, 1, 15.0), (1, 2, 35.0), (2, 1, 0.0), (2, 2, 0.0)]
+    lines = spark.read.parquet(src)
+    whole = M.multiply(M.resolve_duplicate_cells(M.read_matrix_entries(lines)), problems)
+    assert got == sorted((r.i, r.j, r.value) for r in whole.collect())

@@ -140,10 +140,39 @@ def test_batches_land_once_across_reruns(spark, odd):
     ok, _ = T.split_writable(rows, P.TRIAL_NAMES)
     db = unique_name("m")
     spark.sql(f"CREATE DATABASE {db}")
-    name = f"{db}.batches"
-    T.create_managed_table(spark, name, partition_by="batch_id")
-    first = T.append_batches_once(spark, ok.where("batch_id < 2"), name, P.TRIAL_NAMES)
-    second = T.append_batches_once(spark, ok, name, P.TRIAL_NAMES)
-    third = T.append_batches_once(spark, ok, name, P.TRIAL_NAMES)
-    assert set(first).isdisjoint(second) and third == []
-    assert spark.table(name).count() == ok.count()
+    table = T.BatchTable(spark, f"{db}.batches")
+    table.append(ok.where("batch_id < 2"))
+    # A run that stopped before it was recorded left one row of its batches behind.
+    spark.sql(f"INSERT INTO {db}.batches PARTITION (run = 1) VALUES (1, 'half', 'a', 'batch', 'x')")
+    assert table.read().count() == ok.where("batch_id < 2").count()
+    assert table.append(ok) == ok.where("batch_id >= 2").select("batch_id").distinct().count()
+    assert table.append(ok) == 0
+    assert _empty_as_null(table.read().collect()) == _empty_as_null(ok.select(*P.TRIAL_NAMES).collect())
+
+
+def test_managed_values_keep_quotes_and_nul(spark):
+    db = unique_name("m")
+    spark.sql(f"CREATE DATABASE {db}")
+    T.create_managed_table(spark, f"{db}.experiments")
+    # Made-up values that a text format could take for markup.
+    values = (1, 'say "hi"', "a\x00b", "\\ back", "# no comment")
+    row = spark.createDataFrame([values], "id int, experiment_name string, subject string, date string, result string")
+    T.append_rows(row, f"{db}.experiments", P.TRIAL_NAMES)
+    assert tuple(spark.table(f"{db}.experiments").first()) == values
+
+
+def test_master_table_keeps_the_last_usable_line(spark, tmp_path):
+    # Made-up lines of two files; the later one updates employee 1 and has unusable lines.
+    lines = [("a", 1, "1,Pat,31,clerk,7,Port,500,6"), ("a", 2, "2,Sam,\\N,,7,Port,,1"), ("b", 1, "1,\\N,32,cook,7,Port,500,6"),
+             ("b", 2, "1,Pat,33,cook,7,Port,500"), ("b", 3, "\\N,Lee,33,cook,7,Port,500,1"), ("b", 4, "2,Sam,x,cook,7,Port,500,1")]
+    spark.createDataFrame(lines, "file string, line_no bigint, line string").write.parquet(f"{tmp_path}/staff_lines.parquet")
+    got = P.staff_master_table(spark, str(tmp_path))
+    assert sorted(map(tuple, got.collect())) == [(1, None, 32, "cook", 7, "Port", 500, 6), (2, "Sam", None, "", 7, "Port", None, 1)]
+
+
+def test_a_table_is_not_created_twice(spark):
+    name = unique_name("copy")
+    T.create_table_from(spark.range(3), name)
+    with pytest.raises(Exception, match="ALREADY_EXISTS"):
+        T.create_table_from(spark.range(5), name)
+    assert spark.table(name).count() == 3
