@@ -19,12 +19,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.tokens import word_tokenizer
+from quarry.llm.tokens import expand, word_tokenizer
 
 SHARD_IDS = 1_000_000
 #: Ids are below this; rules are numbered from here on and all symbols fit 16 bits.
 FIRST_RULE = 49_408
-SYMBOLS = 1 << 16
+#: No rule has this number, so that no two symbols make NO_PAIR, which stands between documents.
+NO_SYMBOL = (1 << 16) - 1
+NO_PAIR = np.uint32((NO_SYMBOL << 16) | NO_SYMBOL)
 ROUNDS = 8
 LEAST_COUNT = 8
 HASH_BITS = 16
@@ -37,7 +39,7 @@ def _frequent_pairs(pairs: np.ndarray, most: int) -> np.ndarray:
     ordered = np.sort(pairs)
     starts = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
     counts = np.diff(np.append(starts, len(ordered)))
-    often = np.flatnonzero(counts >= LEAST_COUNT)
+    often = np.flatnonzero((counts >= LEAST_COUNT) & (ordered[starts] != NO_PAIR))
     return ordered[starts[often[np.argsort(-counts[often], kind="stable")[:most]]]]
 
 
@@ -52,24 +54,21 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     chosen pairs overlap, the more frequent one is replaced, then the one further left.
     """
     symbols = ids.astype(np.uint32)
-    last = np.zeros(len(symbols), bool)
-    last[ends - 1] = True
     rules: list[np.ndarray] = []
-    free = SYMBOLS - FIRST_RULE
+    free = NO_SYMBOL - FIRST_RULE
     for left in range(ROUNDS, 0, -1):
         pairs = (symbols[:-1] << np.uint32(16)) | symbols[1:]
-        inside = ~last[:-1]
-        chosen = _frequent_pairs(pairs[inside], -(-free // left)) if inside.any() else pairs[:0]
+        pairs[ends[:-1] - 1] = NO_PAIR
+        chosen = _frequent_pairs(pairs, -(-free // left))
         if not len(chosen):
             break
-        slots = _slot(chosen)
-        _, first = np.unique(slots, return_index=True)
+        _, first = np.unique(_slot(chosen), return_index=True)
         chosen = chosen[np.sort(first)]
-        rank_at, pair_at = np.full(1 << HASH_BITS, SYMBOLS, np.int32), np.zeros(1 << HASH_BITS, np.uint32)
+        rank_at, pair_at = np.zeros(1 << HASH_BITS, np.int32), np.full(1 << HASH_BITS, NO_PAIR - 1)
         slots = _slot(chosen)
         rank_at[slots], pair_at[slots] = np.arange(len(chosen)), chosen
         slots = _slot(pairs)
-        at = np.flatnonzero((pair_at[slots] == pairs) & inside)
+        at = np.flatnonzero(pair_at[slots] == pairs)
         rank = rank_at[slots[at]]
         touching = at[1:] == at[:-1] + 1
         wins = np.ones(len(at), bool)
@@ -77,14 +76,11 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         wins[:-1] &= ~touching | (rank[:-1] <= rank[1:])
         at, rank = at[wins], rank[wins]
         symbols[at] = FIRST_RULE + sum(map(len, rules)) + rank
-        last[at] = last[at + 1]
-        kept = np.ones(len(symbols), bool)
-        kept[at + 1] = False
-        symbols, last = symbols[kept], last[kept]
+        symbols = np.delete(symbols, at + 1)
+        ends = ends - np.searchsorted(at + 1, ends)
         rules.append(np.column_stack([chosen >> np.uint32(16), chosen & np.uint32(0xFFFF)]))
         free -= len(chosen)
-    return (symbols.astype("<u2"), np.flatnonzero(last) + 1,
-            np.concatenate(rules).astype("<u2") if rules else np.zeros((0, 2), "<u2"))
+    return symbols.astype("<u2"), ends, np.concatenate(rules).astype("<u2") if rules else np.zeros((0, 2), "<u2")
 
 
 @dataclass
@@ -101,24 +97,21 @@ class TokenShard:
     @classmethod
     def open(cls, row: dict) -> TokenShard:
         """From a row of the shard table."""
-        rules = np.frombuffer(row["rules"], "<u2").reshape(-1, 2).tolist()
-        rule_lengths = np.frombuffer(row["rule_lengths"], "<u4").astype(np.int64)
-        lengths = np.concatenate([np.ones(FIRST_RULE, np.int64), rule_lengths])
+        rules = np.frombuffer(row["rules"], "<u2").reshape(-1, 2)
+        lengths = np.concatenate([np.ones(FIRST_RULE, np.int64), np.frombuffer(row["rule_lengths"], "<u4")])
         offsets = np.cumsum(lengths) - lengths
-        expansions = np.empty(int(lengths.sum()), "<u4")
-        expansions[:FIRST_RULE] = np.arange(FIRST_RULE)
-        at, size = offsets.tolist(), lengths.tolist()
-        for n, (a, b) in enumerate(rules, FIRST_RULE):
-            middle = at[n] + size[a]
-            expansions[at[n]:middle] = expansions[at[a]:at[a] + size[a]]
-            expansions[middle:at[n] + size[n]] = expansions[at[b]:at[b] + size[b]]
+        expansions = np.arange(FIRST_RULE, dtype="<u4")
+        newest, done = rules.max(axis=1, initial=0), 0
+        while done < len(rules):
+            later = newest[done:] >= FIRST_RULE + done
+            ready = done + int(later.argmax()) if later.any() else len(rules)
+            expansions = np.concatenate([expansions, expand(rules[done:ready].ravel(), lengths, offsets, expansions)])
+            done = ready
         return cls(np.frombuffer(row["doc_ids"], "<i8"), np.frombuffer(row["ends"], "<i8"),
                    np.frombuffer(row["symbols"], "<u2"), lengths, offsets, expansions)
 
     def _expand(self, symbols: np.ndarray) -> np.ndarray:
-        lengths = self.lengths[symbols]
-        ends = np.cumsum(lengths)
-        return self._expansions[np.repeat(self._offsets[symbols] - ends + lengths, lengths) + np.arange(lengths.sum())]
+        return expand(symbols, self.lengths, self._offsets, self._expansions)
 
     def _symbols(self, n: int) -> np.ndarray:
         return self.symbols[self.ends[n - 1] if n else 0:self.ends[n]]
@@ -127,6 +120,11 @@ class TokenShard:
         """All ids of the shard's n-th document."""
         return self._expand(self._symbols(n))
 
+    def documents(self) -> list[np.ndarray]:
+        """All ids of every document, in order."""
+        ends = np.cumsum(self.lengths[self.symbols])[self.ends - 1]
+        return np.split(self._expand(self.symbols), ends[:-1])
+
     def part(self, n: int, start: int, stop: int) -> np.ndarray:
         """Ids start to stop of the n-th document; only the symbols they lie in are expanded."""
         symbols = self._symbols(n)
@@ -188,7 +186,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 shard = TokenShard.open(row)
-                ids = [shard.document(n) for n in range(len(shard.doc_ids))]
+                ids = shard.documents()
                 sizes = np.array([len(x) for x in ids])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(ids), row["part"], np.int32)), pa.array(np.full(len(ids), row["shard"], np.int32)),

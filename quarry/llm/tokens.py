@@ -3,63 +3,128 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Words after which a worker process starts a new memory; the one before it is kept too.
 REMEMBERED_WORDS = 300_000
 #: Characters encoded at a time.
-BLOCK_CHARS = 1_000_000
+BLOCK_CHARS = 4_000_000
 #: A control character that is one token of its own; it parts words encoded together.
 PART = "\x01"
+#: Letters that lower-case to letters one by one.
+LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")
+MARKS = ".,;:!?"
+#: Ends the last token of a word in the vocabulary.
+WORD_END = "</w>"
+
+
+def expand(symbols: np.ndarray, lengths: np.ndarray, offsets: np.ndarray, expansions: np.ndarray) -> np.ndarray:
+    """The ids that symbols stand for; lengths and offsets tell where each one's ids lie in expansions."""
+    lengths, offsets = lengths[symbols], offsets[symbols]
+    ends = np.cumsum(lengths)
+    return expansions[np.repeat(offsets - ends + lengths, lengths) + np.arange(lengths.sum())]
 
 
 class WordTokenizer:
-    """Encodes texts with a tokenizer whose tokens never span white space.
+    """Encodes texts with a byte-level tokenizer that ignores case and marks word ends.
 
-    A text's ids are then its words' ids in a row, so each distinct word is
-    encoded once.  Ids come as little-endian unsigned 32-bit integers.
+    Its tokens never span white space, nor letters and punctuation.  A text's ids
+    are then its words' ids in a row, so each distinct word is encoded once, and
+    `Word,` takes the ids of `word` and of the comma.  Ids come as little-endian
+    unsigned 32-bit integers.
     """
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
         self._tokenizer = Tokenizer.from_file(path)
         self._part = self._tokenizer.encode(PART, add_special_tokens=False).ids
         if len(self._part) != 1:
             raise ValueError("the tokenizer has no single token for the control character that parts words")
+        self._letters = Tokenizer(self._tokenizer.model)
+        self._letters.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[n for token, n in vocabulary.items() if token.endswith(WORD_END)]] = True
+        self._marks = {mark: self._encode_one(mark) for mark in ("", *MARKS)}
+        if self._encode_one("Ab.") != next(self._encode_letters(["ab"])) + self._marks["."]:
+            raise ValueError("the tokenizer tells capitals apart or joins letters with punctuation")
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text, in order."""
-        block: list[list[str]] = []
+        block: list[str] = []
         chars = 0
         for text in texts:
-            block.append(text.replace("\n", " ").split(" "))
+            block.append(text)
             chars += len(text)
             if chars >= BLOCK_CHARS:
                 yield from self._encode(block)
                 block, chars = [], 0
         yield from self._encode(block)
 
-    def _encode(self, block: list[list[str]]) -> Iterator[bytes]:
+    def _encode(self, block: list[str]) -> Iterator[bytes]:
+        texts = pc.ascii_split_whitespace(pa.array(block, pa.large_string()))
+        words = texts.values.dictionary_encode()
+        distinct = words.dictionary.to_pylist()
         if len(self._known) > REMEMBERED_WORDS:
             self._older, self._known = self._known, {}
-        known, older, new = self._known, self._older, []
-        for word in set().union(*block).difference(known):
+        found = list(map(self._known.get, distinct))
+        new = [n for n, ids in enumerate(found) if ids is None]
+        self._learn([distinct[n] for n in new])
+        for n in new:
+            found[n] = self._known[distinct[n]]
+        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        places = words.indices.to_numpy()
+        ids = expand(places, lengths, np.cumsum(lengths) - lengths, np.frombuffer(b"".join(found), "<u4")).tobytes()
+        ends = 4 * np.concatenate(([0], np.cumsum(lengths[places])))[texts.offsets.to_numpy()]
+        for start, end in pairwise(ends.tolist()):
+            yield ids[start:end]
+
+    def _learn(self, words: list[str]) -> None:
+        """Adds the ids of new words."""
+        known, older = self._known, self._older
+        simple, others = [], []
+        for word in words:
             if word in older:
                 known[word] = older[word]
+                continue
+            mark = word[-1:] if word[-1:] in MARKS else ""
+            letters = word[:-1] if mark else word
+            if letters.isalpha() and (letters.isascii() or LATIN.fullmatch(letters)):
+                simple.append((word, letters.lower(), mark))
             elif PART in word:
-                known[word] = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+                known[word] = self._encode_one(word)
             else:
-                new.append(word)
-        known.update(zip(new, self._encode_words(new)))
-        for text in block:
-            yield b"".join(map(known.__getitem__, text))
+                others.append(word)
+        known.update(zip(others, self._encode_words(others)))
+        stems = list({stem for _, stem, _ in simple}.difference(known))
+        known.update(zip(stems, self._encode_letters(stems)))
+        for word, stem, mark in simple:
+            known[word] = known[stem] + self._marks[mark] if mark else known[stem]
+
+    def _encode_one(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _encode_letters(self, words: list[str]) -> Iterator[bytes]:
+        """Each lower-case word's ids; a word goes on until a token that ends one."""
+        for at in range(0, len(words), 1000):
+            encoded, = self._letters.encode_batch_fast([" ".join(words[at:at + 1000])], add_special_tokens=False)
+            ids = np.array(encoded.ids, "<u4")
+            raw, start = ids.tobytes(), 0
+            for end in (4 * np.flatnonzero(self._ends_word[ids]) + 4).tolist():
+                yield raw[start:end]
+                start = end
 
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
         """Each word's ids; the tokenizer gets many words in one text."""

@@ -15,7 +15,8 @@ from quarry.session import fresh_dir
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 ODD = ["", " ", "A  b\n\nc", "It's <|endoftext|> x<|ENDOFTEXT|>", "é ́a ΣΑΣ İ", "a\x1cb c d\x85e\tf\rg",
-       "x" * 5000, "1,234.5%%% 你好 \U0001f600", "\x00 \x7f", "a\x01b \x01 c", "ÀB. c.. D!, e, 5. _. f.\n\u0301, g."]
+       "x" * 5000, "1,234.5%%% 你好 \U0001f600", "\x00 \x7f", "a\x01b \x01 c", "ÀB. c.. D!, e, 5. _. f.\n\u0301, g.",
+       "İstanbul. ŉa Ǆ É, ŁÓDŹ! ß ẞ. \u212a. ſt? ΣΑΣ. .. . DON'T. ſ. I. ı."]
 
 
 def plain(text, end):
