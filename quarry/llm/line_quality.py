@@ -2,7 +2,7 @@
 
 Navigation, notices and other boilerplate stand in many documents of one host.  Each
 normalised line is hashed and its distinct documents are counted per host; lines
-above the limits are removed, and documents that little is left of are rejected.
+over the limit are removed, and documents that little is left of are rejected.
 """
 
 from __future__ import annotations
@@ -22,10 +22,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 WINDOW = 3
 SYMBOLS = "#*$%&|<>"
-#: A line is boilerplate if it stands in at least so many documents of its host ...
+#: A line is boilerplate if it stands in at least so many documents of its host, however large the host is.
 MIN_DOCUMENTS = 20
-#: ... and in at least this share of them.
-MIN_SHARE = 0.1
 #: A document keeps at least this share of its words, or is rejected.
 MIN_LEFT = 0.3
 
@@ -84,23 +82,18 @@ def document_stats(docs: DataFrame) -> DataFrame:
     return (docs.select(F.col("doc_id").cast("bigint"), "source", F.xxhash64("text"), "text").mapInArrow(compute, STATS_SCHEMA))
 
 
-def frequent_lines(stats: DataFrame, min_documents: int = MIN_DOCUMENTS, min_share: float = MIN_SHARE) -> DataFrame:
+def frequent_lines(stats: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """(host, hash, first_doc): lines that many distinct documents of a host share.
 
     Equal texts are one document.  first_doc is the smallest doc_id with the line.
     """
     lines = stats.select("host", "text_hash", "doc_id", F.explode("lines.hash").alias("hash"))
-    counted = (lines.groupBy("host", "hash", "text_hash").agg(F.min("doc_id").alias("doc_id"))
-               .groupBy("host", "hash").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_doc"))
-               .where(F.col("documents") >= min_documents))
-    hosts = stats.groupBy("host", "text_hash").agg(F.lit(1)).groupBy("host").agg(F.count("*").alias("host_documents"))
-    same = counted["host"].eqNullSafe(hosts["host"])
-    return (counted.join(hosts, same).where(F.col("documents") >= F.col("host_documents") * min_share)
-            .select(counted["host"], "hash", "first_doc"))
+    return (lines.groupBy("host", "hash", "text_hash").agg(F.min("doc_id").alias("doc_id"))
+            .groupBy("host", "hash").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_doc"))
+            .where(F.col("documents") >= min_documents).select("host", "hash", "first_doc"))
 
 
-def check_quality(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_share: float = MIN_SHARE,
-                  min_left: float = MIN_LEFT) -> DataFrame:
+def check_quality(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_left: float = MIN_LEFT) -> DataFrame:
     """One row for each row of docs(doc_id, source, text), with its figures and whether it is kept.
 
     Columns: doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
@@ -112,7 +105,7 @@ def check_quality(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_share
     verdicts, a null source is a host of its own, a null text is empty and fails.
     """
     stats = saved(document_stats(docs), "document-stats")
-    frequent = saved(frequent_lines(stats, min_documents, min_share), "frequent-lines")
+    frequent = saved(frequent_lines(stats, min_documents), "frequent-lines")
     lines = stats.select("doc_id", "host", F.explode("lines").alias("line"))
     removed = (lines.join(frequent, (F.col("line.hash") == frequent["hash"]) & lines["host"].eqNullSafe(frequent["host"])
                           & (F.col("doc_id") != F.col("first_doc")))

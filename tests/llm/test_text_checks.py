@@ -71,6 +71,16 @@ def test_shared_lines_go_and_depleted_documents_with_them(spark):
     assert check_quality(docs.where("false")).count() == 0
 
 
+def test_shared_lines_go_from_a_host_with_thousands_of_other_texts(spark):
+    notice = " ".join(f"notice{i}" for i in range(60))
+    rows = [(i, "big", f"{notice}\npage {i}") for i in range(25)] + [(100 + i, "big", f"text {i}") for i in range(5000)]
+    rows += [(9000 + i, "small", f"{notice}\npage {i}") for i in range(19)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
+    found = {r.doc_id: r for r in check_quality(docs).where("n_words > 50").collect()}
+    assert {i for i, r in found.items() if r.removed_lines} == set(range(1, 25))
+    assert {i for i, r in found.items() if r.kept} == {0, *range(9000, 9019)}
+
+
 def test_licence_findings(spark):
     texts = ["Under the GNU General-Public License, version 3 or later. MIT license!", None, "", "cc by",
              "Licensed under the Apache License, Version 2.0", "emit licenses; cc  bye", "x CC-BY-SA 4.0 y cc_by",
