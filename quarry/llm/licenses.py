@@ -24,13 +24,19 @@ LICENCES = [
     ("agpl", "affero", r"gnu affero general public licen[cs]e|agpl", ("1", "3")),
     ("lgpl", "gnu", r"gnu (?:lesser|library) general public licen[cs]e", ("2", "2 1", "3")),
     ("lgpl", "lgpl", r"lgpl", ("2", "2 1", "3")),
-    ("gpl", "gnu", r"gnu general public licen[cs]e|gnu gpl", ("1", "2", "3")),
+    ("gpl", "gnu", r"gnu general public licen[cs]e", ("1", "2", "3")),
+    ("gpl", "gpl", r"(?:gnu )?gpl", ("1", "2", "3")),
     ("gfdl", "documentation", r"gnu free documentation licen[cs]e", ("1 1", "1 2", "1 3")),
+    ("gfdl", "gfdl", r"(?:gnu )?gfdl", ("1 1", "1 2", "1 3")),
     ("apache", "apache", r"apache (?:software )?licen[cs]e", ("1 0", "1 1", "2 0")),
     ("mpl", "mozilla", r"mozilla public licen[cs]e", ("1 0", "1 1", "2 0")),
+    ("mpl-2.0", "mpl", r"mpl ?v?2 0", ()),
+    ("apache-2.0", "apache", r"apache ?v?2 0", ()),
     ("epl", "eclipse", r"eclipse public licen[cs]e", ("1 0", "2 0")),
     ("eupl", "european", r"european union public licen[cs]e", ("1 0", "1 1", "1 2")),
+    ("eupl", "eupl", r"eupl", ("1 0", "1 1", "1 2")),
     ("cddl", "distribution", r"common development and distribution licen[cs]e", ("1 0", "1 1")),
+    ("cddl", "cddl", r"cddl", ("1 0", "1 1")),
     ("cpl", "common", r"common public licen[cs]e", ("1 0",)),
     ("artistic", "artistic", r"artistic licen[cs]e", ("1 0", "2 0")),
     ("bsl", "boost", r"boost software licen[cs]e", ("1 0",)),
@@ -38,6 +44,7 @@ LICENCES = [
     ("afl", "academic", r"academic free licen[cs]e", ("1 1", "1 2", "2 0", "2 1", "3 0")),
     ("ofl", "font", r"(?:sil )?open font licen[cs]e", ("1 0", "1 1")),
     ("odbl", "database", r"open (?:data commons open )?database licen[cs]e", ("1 0",)),
+    ("odbl", "odbl", r"odbl", ("1 0",)),
     ("cc-by-nc-nd", "noncommercial", r"creative commons attribution noncommercial noderiv(?:s|atives)", ("2 0", "2 5", "3 0", "4 0")),
     ("cc-by-nc-sa", "noncommercial", r"creative commons attribution noncommercial share ?alike", ("2 0", "2 5", "3 0", "4 0")),
     ("cc-by-nc", "noncommercial", r"creative commons attribution noncommercial", ("2 0", "2 5", "3 0", "4 0")),
@@ -55,6 +62,7 @@ LICENCES = [
     ("psf", "python", r"python software foundation licen[cs]e", ("2",)),
     ("mit", "mit", r"mit licen[cs]e", ()),
     ("isc", "isc", r"isc licen[cs]e", ()),
+    ("bsd", "bsd", r"bsd (?:2|3|4) clause", ()),
     ("bsd", "bsd", r"(?:(?:2|3|4|two|three|four) clause |new |simplified |modified )?bsd licen[cs]e", ()),
     ("zlib", "zlib", r"zlib(?: libpng)? licen[cs]e", ()),
     ("unlicense", "unlicense", r"the unlicense", ()),
@@ -63,6 +71,38 @@ LICENCES = [
     ("postgresql", "postgresql", r"postgresql licen[cs]e", ()),
 ]
 
+#: Identifiers and abbreviations that also mean other things, so that they count only where a licence is stated.
+SHORT_NAMES = [
+    ("apache", "apache", r"apache", ("1 0", "1 1", "2 0")),
+    ("mpl", "mpl", r"mpl", ("1 0", "1 1", "2 0")),
+    ("epl", "epl", r"epl", ("1 0", "2 0")),
+    ("cpl", "cpl", r"cpl", ("1 0",)),
+    ("artistic", "artistic", r"artistic", ("1 0", "2 0")),
+    ("bsl", "bsl", r"bsl", ("1 0",)),
+    ("osl", "osl", r"osl", ("1 0", "2 0", "2 1", "3 0")),
+    ("afl", "afl", r"afl", ("1 1", "1 2", "2 0", "2 1", "3 0")),
+    ("ofl", "ofl", r"(?:sil )?ofl", ("1 0", "1 1")),
+    ("zpl", "zpl", r"zpl", ("1 0", "2 0", "2 1")),
+    ("psf", "psf", r"psf", ("2",)),
+    ("psf-2", "python", r"python 2 0", ()),
+    ("mit", "mit", r"mit", ()),
+    ("isc", "isc", r"isc", ()),
+    ("bsd", "bsd", r"0?bsd(?: (?:1|2|3|4) clause)?", ()),
+    ("zlib", "zlib", r"zlib", ()),
+    ("unlicense", "unlicense", r"unlicense", ()),
+    ("ncsa", "ncsa", r"ncsa", ()),
+    ("postgresql", "postgresql", r"postgresql", ()),
+]
+
+#: Licences that stand before another one in an SPDX expression, such as "GPL-2.0-only WITH Linux-syscall-note OR MIT".
+OTHERS = r"(?:[^ ]+(?: (?:[0-9]+|clause|only|or later|by|nc|nd|sa))*(?: with(?: [^ ]+){{1,4}}?)? (?:or|and) ){{0,4}}"
+
+#: Ways to state a licence by a short name; only the group is the finding's place.
+SHORT_FORMS = [
+    (rf"spdx licen[cs]e identifier {OTHERS}({{name}})", 1.0),
+    (r"licen[cs]ed under (?:the )?(?:terms of )?(?:the )?({name})", 0.95),
+]
+
 #: Ways to state a licence, the most certain first: form, certainty.
 FORMS = [
     (r"spdx licen[cs]e identifier (?:{name})", 1.0),
@@ -97,14 +137,18 @@ class Rule:
 
 
 def signature_rules() -> list[Rule]:
-    """All rules in order: sentences, then each form with every version, then without one."""
+    """All rules in order: sentences, then each form with every version, then without one.
+
+    Longer versions go first, so that 2.1 is not taken for 2.
+    """
     found = [(label, keyword, pattern, 0.9) for label, keyword, pattern in SENTENCES]
-    for form, certainty in FORMS:
+    forms = [(*form, LICENCES) for form in FORMS] + [(*form, SHORT_NAMES) for form in SHORT_FORMS]
+    for form, certainty, licences in forms:
         for versions in (True, False):
-            for label, keyword, name, known in LICENCES:
+            for label, keyword, name, known in licences:
                 stated = form.format(name=name)
-                for v in known if versions else [None]:
-                    number = rf" (?:version |v )?v?{v}(?: 0)?(?: or (?:any )?later(?: version)?)?" if v else ""
+                for v in sorted(known, key=len, reverse=True) if versions else [None]:
+                    number = rf"(?: version| v)? ?v?{v}(?: 0)?(?: or (?:any )?later(?: version)?)?" if v else ""
                     found.append((f"{label}-{v.replace(' ', '.')}" if v else label, keyword, stated + number, certainty + 0.04 * bool(v)))
     return [Rule(n, label, keyword.encode(), re.compile(rf"(?<= ){pattern}(?= )".encode()), min(1.0, certainty))
             for n, (label, keyword, pattern, certainty) in enumerate(found)]
@@ -124,7 +168,7 @@ def detect(words: bytes, rules: list[Rule]) -> list[tuple[int, int, Rule]]:
         if rule.keyword not in present:
             present[rule.keyword] = rule.keyword in words
         if present[rule.keyword]:
-            new = [(m.start(), m.end(), rule) for m in rule.pattern.finditer(words)]
+            new = [(*m.span(m.lastindex or 0), rule) for m in rule.pattern.finditer(words)]
             kept += [x for x in new if not any(a <= x[0] and x[1] <= b for a, b, _ in kept)]
     return kept
 

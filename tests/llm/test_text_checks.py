@@ -5,7 +5,7 @@ import re
 from collections import Counter
 
 from quarry.llm.language import fit_language_model, identify_languages
-from quarry.llm.licenses import scan_licenses, signature_rules
+from quarry.llm.licenses import detect, scan_licenses, signature_rules, to_words
 from quarry.llm.line_quality import check_quality, text_stats, without_lines
 
 SYLLABLES = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ter", "ung", "ein"], "cc": ["eau", "oir", "tion", "que"]}
@@ -98,3 +98,21 @@ def test_licence_findings(spark):
     assert labels[7] == "bsd"
     assert all(0 <= r.score <= 1 for r in rows.values())
     assert len(signature_rules()) > 200
+
+
+def test_identifiers_and_abbreviations():
+    spdx = {"MIT": "mit", "Apache-2.0": "apache-2.0", "GPL-2.0-only": "gpl-2", "GPL-3.0-or-later": "gpl-3", "LGPL-2.1-only": "lgpl-2.1",
+            "GFDL-1.3-only": "gfdl-1.3", "BSD-3-Clause": "bsd", "0BSD": "bsd", "MPL-2.0": "mpl-2.0", "MPL-1.1": "mpl-1.1", "ISC": "isc",
+            "EPL-2.0": "epl-2.0", "EUPL-1.2": "eupl-1.2", "CDDL-1.0": "cddl-1.0", "CPL-1.0": "cpl-1.0", "Artistic-2.0": "artistic-2.0",
+            "BSL-1.0": "bsl-1.0", "OSL-3.0": "osl-3.0", "AFL-3.0": "afl-3.0", "OFL-1.1": "ofl-1.1", "ODbL-1.0": "odbl-1.0",
+            "CC-BY-4.0": "cc-by-4.0", "CC-BY-SA-4.0": "cc-by-sa-4.0", "CC-BY-NC-4.0": "cc-by-nc-4.0", "CC-BY-ND-4.0": "cc-by-nd-4.0",
+            "CC-BY-NC-SA-4.0": "cc-by-nc-sa-4.0", "CC-BY-NC-ND-4.0": "cc-by-nc-nd-4.0", "CC0-1.0": "cc0-1.0", "ZPL-2.1": "zpl-2.1",
+            "PSF-2.0": "psf-2", "Python-2.0": "psf-2", "Zlib": "zlib", "Unlicense": "unlicense", "WTFPL": "wtfpl", "NCSA": "ncsa",
+            "PostgreSQL": "postgresql", "MIT OR Apache-2.0": "apache-2.0,mit", "GPL-2.0-or-later WITH Linux-syscall-note OR MIT": "gpl-2,mit",
+            "GPL-2.0-only\n// Copyright 2020 Harvard and MIT": "gpl-2"}
+    texts = {f"// SPDX-License-Identifier: {name}\nint main;": label for name, label in spdx.items()}
+    texts |= {"under GPLv3.": "gpl-3", "GPL 2": "gpl-2", "GNU GPL": "gpl", "LGPLv2.1+": "lgpl-2.1", "is Apache-2.0": "apache-2.0",
+              "Licensed under MIT": "mit", "studied at MIT, saw an apache; EPL 2-0": "", "available under BSD and Linux": ""}
+    rules = signature_rules()
+    found = {text: ",".join(sorted({rule.label for _, _, rule in detect(to_words(text), rules)})) for text in texts}
+    assert found == texts
