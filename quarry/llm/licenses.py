@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,7 +22,8 @@ PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc
 
 #: Licences: label, keyword, pattern of the name, versions.
 LICENCES = [
-    ("agpl", "affero", r"gnu affero general public licen[cs]e|agpl", ("1", "3")),
+    ("agpl", "affero", r"gnu affero general public licen[cs]e", ("1", "3")),
+    ("agpl", "agpl", r"(?:gnu )?agpl", ("1", "3")),
     ("lgpl", "gnu", r"gnu (?:lesser|library) general public licen[cs]e", ("2", "2 1", "3")),
     ("lgpl", "lgpl", r"lgpl", ("2", "2 1", "3")),
     ("gpl", "gnu", r"gnu general public licen[cs]e", ("1", "2", "3")),
@@ -112,7 +114,7 @@ FORMS = [
 
 #: Sentences that belong to one licence: label, keyword, pattern.
 SENTENCES = [
-    ("mit", "sublicense", r"permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("mit", "hereby", r"permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("bsd", "redistribution", r"redistribution and use in source and binary forms with or without modification are permitted"),
     ("isc", "permission", r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
     ("zlib", "altered", r"altered source versions must be plainly marked as such"),
@@ -136,6 +138,7 @@ class Rule:
     certainty: float
 
 
+@cache
 def signature_rules() -> list[Rule]:
     """All rules in order: sentences, then each form with every version, then without one.
 

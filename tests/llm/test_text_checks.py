@@ -5,7 +5,7 @@ import re
 from collections import Counter
 
 from quarry.llm.language import fit_language_model, identify_languages
-from quarry.llm.licenses import detect, scan_licenses, signature_rules, to_words
+from quarry.llm.licenses import LICENCES, SENTENCES, SHORT_NAMES, detect, scan_licenses, signature_rules, to_words
 from quarry.llm.line_quality import check_quality, text_stats, without_lines
 
 SYLLABLES = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ter", "ung", "ein"], "cc": ["eau", "oir", "tion", "que"]}
@@ -116,3 +116,12 @@ def test_identifiers_and_abbreviations():
     rules = signature_rules()
     found = {text: ",".join(sorted({rule.label for _, _, rule in detect(to_words(text), rules)})) for text in texts}
     assert found == texts
+
+
+def test_every_alternative_holds_its_keyword():
+    for _, keyword, pattern, *_ in LICENCES + SHORT_NAMES + SENTENCES:
+        for option in re.split(r"\|(?![^(]*\))", pattern):
+            assert keyword in option, pattern
+    rules = signature_rules()
+    for text, label in {"SPDX-License-Identifier: AGPL-3.0": "agpl-3", "licensed under the AGPL": "agpl", "AGPLv3": "agpl-3"}.items():
+        assert {rule.label for _, _, rule in detect(to_words(text), rules)} == {label}
