@@ -30,7 +30,7 @@ NO_PAIR = np.uint32((NO_SYMBOL << 16) | NO_SYMBOL)
 ROUNDS = 8
 LEAST_COUNT = 8
 HASH_BITS = 16
-SHARD_SCHEMA = ("part int, shard int, n_ids bigint, doc_ids binary, ends binary, symbols binary, "
+SHARD_SCHEMA = ("part int, shard int, n_ids bigint, n_unnamed bigint, doc_ids binary, ends binary, symbols binary, "
                 "rules binary, rule_lengths binary")
 
 
@@ -138,22 +138,23 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     """Writes every row of docs(doc_id, text) as token ids, in ascending doc_id order.
 
     A document is its text's ids and then end_id; a null text counts as empty.  Rows
-    with equal ids are all written, next to each other.  An empty table writes none.
+    with equal ids are all written, next to each other.  Rows without a doc_id go
+    first; n_unnamed counts them in each shard.  An empty table writes none.
     """
     end = end_id.to_bytes(4, "little")
 
-    def shard(number: int, doc_ids: list[int], texts: list[bytes]) -> pa.RecordBatch:
+    def shard(number: int, doc_ids: list[int | None], texts: list[bytes]) -> pa.RecordBatch:
         ends = np.cumsum([len(t) // 4 for t in texts])
         symbols, symbol_ends, rules = compress(np.frombuffer(b"".join(texts), "<u4"), ends)
         lengths = [1] * FIRST_RULE
         for a, b in rules.tolist():
             lengths.append(lengths[a] + lengths[b])
-        row = (TaskContext.get().partitionId(), number, int(ends[-1]), np.array(doc_ids, "<i8"),
+        row = (TaskContext.get().partitionId(), number, int(ends[-1]), doc_ids.count(None), np.array([i or 0 for i in doc_ids], "<i8"),
                symbol_ends.astype("<i8"), symbols, rules, np.array(lengths[FIRST_RULE:], "<u4"))
-        types = [pa.int32(), pa.int32(), pa.int64(), *[pa.binary()] * 5]
+        types = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), *[pa.binary()] * 5]
         return pa.RecordBatch.from_arrays(
             [pa.array([x.tobytes() if isinstance(x, np.ndarray) else x], t) for x, t in zip(row, types)],
-            names=["part", "shard", "n_ids", "doc_ids", "ends", "symbols", "rules", "rule_lengths"])
+            names=["part", "shard", "n_ids", "n_unnamed", "doc_ids", "ends", "symbols", "rules", "rule_lengths"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(tokenizer_file)
@@ -170,8 +171,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         if texts:
             yield shard(number, doc_ids, texts)
 
-    (docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null")
-     .repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
+    (docs.select(F.col("doc_id").cast("bigint"), "text")
+     .repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", F.xxhash64("text"))
      .mapInArrow(write, SHARD_SCHEMA).write.parquet(path))
 
 
@@ -190,7 +191,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 sizes = np.array([len(x) for x in ids])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(ids), row["part"], np.int32)), pa.array(np.full(len(ids), row["shard"], np.int32)),
-                     pa.array(shard.doc_ids), pa.array(np.cumsum(sizes) - sizes), pa.array(sizes),
+                     pa.array(shard.doc_ids, mask=np.arange(len(ids)) < (row["n_unnamed"] or 0)), pa.array(np.cumsum(sizes) - sizes), pa.array(sizes),
                      pa.array([zlib.crc32(x.tobytes()) for x in ids], pa.int64())],
                     names=["part", "shard", "doc_id", "within", "n_tokens", "ids_crc32"])
 

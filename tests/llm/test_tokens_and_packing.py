@@ -98,6 +98,16 @@ def test_token_files_hold_all_documents_in_order(spark, docs):
         at += len(ids)
 
 
+def test_token_files_hold_rows_without_an_id_first(spark):
+    texts = [(3, "c d"), (None, "a b"), (-2, "e"), (None, None), (None, "f g h"), (0, "i")]
+    path = fresh_dir(spark, "token-files")
+    write_token_files(spark.createDataFrame(texts, "doc_id bigint, text string"), path, PATH)
+    rows = sorted(read_token_files(spark, path).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in rows] == [None, None, None, -2, 0, 3]
+    sums = {zlib.crc32(plain(text or "", 1).tobytes()) for doc_id, text in texts if doc_id is None}
+    assert {r.ids_crc32 for r in rows[:3]} == sums
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string")
     assert pack_documents(none, PATH).count() == 0
