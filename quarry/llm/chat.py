@@ -40,6 +40,13 @@ def reply_chain(conversations: DataFrame) -> DataFrame:
         "parent", F.when(F.col("node") > 1, F.col("node") - 1))
 
 
+def with_message(left: DataFrame, right: DataFrame, node: str, how: str = "inner") -> DataFrame:
+    """Joins on conv_id and the column `node`; rows without a conv_id are one conversation."""
+    other = right.withColumnRenamed("conv_id", "_conv_id").withColumnRenamed(node, "_node")
+    same = F.col("conv_id").eqNullSafe(F.col("_conv_id")) & (F.col(node) == F.col("_node"))
+    return left.join(other, same, how).drop("_conv_id", "_node")
+
+
 def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     """(conv_id, branch, position, node): the messages on the best root-to-leaf paths.
 
@@ -49,7 +56,7 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     have no root and are left out.
     """
     known = messages.select("conv_id", F.col("node").alias("parent"), F.lit(True).alias("known"))
-    hop = saved(messages.join(known, ["conv_id", "parent"], "left").select(
+    hop = saved(with_message(messages, known, "parent", "left").select(
         "conv_id", "node", F.when(F.col("known"), F.col("parent")).alias("up"),
         F.coalesce("score", F.lit(0.0)).alias("score"), F.lit(1).cast("bigint").alias("steps")), "reply-hops")
     settled, going = hop.where("up is null"), hop.where("up is not null")
@@ -57,7 +64,7 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     while (left := going.count()) and left != before:
         above = settled.union(going).select("conv_id", F.col("node").alias("up"), F.col("up").alias("next"),
                                             F.col("score").alias("more"), F.col("steps").alias("further"))
-        moved = saved(going.join(above, ["conv_id", "up"]).select(
+        moved = saved(with_message(going, above, "up").select(
             "conv_id", "node", F.col("next").alias("up"), (F.col("score") + F.col("more")).alias("score"),
             (F.col("steps") + F.col("further")).alias("steps")), "reply-hops")
         settled, going = settled.union(moved.where("up is null")), moved.where("up is not null")
@@ -65,11 +72,11 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         before = left
     best = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("steps"), "node")
     replied = hops[0].select("conv_id", F.col("up").alias("node")).where("node is not null").distinct()
-    path = (settled.join(replied, ["conv_id", "node"], "left_anti")
+    path = (with_message(settled, replied, "node", "left_anti")
             .withColumn("branch", F.row_number().over(best)).where(F.col("branch") <= branches)
             .select("conv_id", "branch", F.col("steps").alias("position"), "node"))
     for power in reversed(range(len(hops))):
-        above = path.join(hops[power], ["conv_id", "node"]).select(
+        above = with_message(path, hops[power], "node").select(
             "conv_id", "branch", (F.col("position") - (1 << power)).alias("position"), F.col("up").alias("node"))
         path = saved(path.union(above), "reply-paths")
     return path
@@ -84,7 +91,7 @@ def format_chats(messages: DataFrame, branches: int = 1, learn_role: str = "assi
     """
     path = best_branches(messages, branches)
     role, text = (escape(F.coalesce(F.col(c), F.lit(""))) for c in ("role", "text"))
-    turns = (path.join(messages.select("conv_id", "node", "role", "text"), ["conv_id", "node"])
+    turns = (with_message(path, messages.select("conv_id", "node", "role", "text"), "node")
              .withColumn("head", F.concat(F.lit(TURN), role, F.lit(SAYS))).withColumn("body", text))
     whole = F.length("head") + F.length("body") + len(END)
     earlier = Window.partitionBy("conv_id", "branch").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)

@@ -13,11 +13,13 @@ SCHEMA = "conv_id bigint, node bigint, parent bigint, role string, text string,
 def test_best_branch_of_a_tree(spark):
     rows = [(1, 1, None, "user", "q", 0.0), (1, 2, 1, "assistant", "weak", 1.0), (1, 3, 1, "assistant", "good", 2.0),
             (1, 4, 3, "user", "more", 0.0), (1, 5, 4, "assistant", "best", 3.0), (1, 6, 4, "assistant", "worst", None),
-            (2, 1, 99, "user", "alone", 0.0), (3, 1, 2, "user", "circle", 0.0), (3, 2, 1, "user", "circle", 0.0)]
+            (2, 1, 99, "user", "alone", 0.0), (3, 1, 2, "user", "circle", 0.0), (3, 2, 1, "user", "circle", 0.0),
+            (None, 1, None, "user", "no", 0.0), (None, 2, 1, "assistant", "name", 1.0)]
     messages = spark.createDataFrame(rows, SCHEMA)
     found = {(r.conv_id, r.branch): [t.text for t in r.turns] for r in
              chat.format_chats(messages, branches=2).withColumn("turns", chat.read_turns(F.col("formatted"))).collect()}
-    assert found == {(1, 1): ["q", "good", "more", "best"], (1, 2): ["q", "good", "more", "worst"], (2, 1): ["alone"]}
+    assert found == {(1, 1): ["q", "good", "more", "best"], (1, 2): ["q", "good", "more", "worst"], (2, 1): ["alone"],
+                     (None, 1): ["no", "name"]}
 
 
 def test_long_and_odd_conversations_come_back(spark):
