@@ -27,6 +27,7 @@ FIRST_RULE = 49_408
 #: No rule has this number, so that no two symbols make NO_PAIR, which stands between documents.
 NO_SYMBOL = (1 << 16) - 1
 NO_PAIR = np.uint32((NO_SYMBOL << 16) | NO_SYMBOL)
+#: The rule numbers are spread over so many rounds; more follow while numbers and frequent pairs are left.
 ROUNDS = 8
 LEAST_COUNT = 8
 HASH_BITS = 16
@@ -51,15 +52,18 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     """The symbols, each document's end among them, and the rules as rows of two symbols.
 
     `ends` are the documents' ends among `ids`.  Pairs never span documents.  Where
-    chosen pairs overlap, the more frequent one is replaced, then the one further left.
+    chosen pairs overlap, the more frequent one is replaced; in a run of equal ids it is
+    every second one.  This ends when no pair is frequent or all rule numbers are used.
     """
     symbols = ids.astype(np.uint32)
     rules: list[np.ndarray] = []
     free = NO_SYMBOL - FIRST_RULE
-    for left in range(ROUNDS, 0, -1):
+    left = ROUNDS
+    while free and len(symbols) > 1:
         pairs = (symbols[:-1] << np.uint32(16)) | symbols[1:]
         pairs[ends[:-1] - 1] = NO_PAIR
         chosen = _frequent_pairs(pairs, -(-free // left))
+        left = max(1, left - 1)
         if not len(chosen):
             break
         _, first = np.unique(_slot(chosen), return_index=True)
@@ -70,10 +74,15 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         slots = _slot(pairs)
         at = np.flatnonzero(pair_at[slots] == pairs)
         rank = rank_at[slots[at]]
+        starts = np.ones(len(at), bool)
+        starts[1:] = (at[1:] != at[:-1] + 1) | (rank[1:] != rank[:-1])
+        place = np.arange(len(at))
+        second = (place - np.maximum.accumulate(np.where(starts, place, 0))) % 2 == 1
+        at, rank = at[~second], rank[~second]
         touching = at[1:] == at[:-1] + 1
         wins = np.ones(len(at), bool)
         wins[1:] &= ~touching | (rank[1:] < rank[:-1])
-        wins[:-1] &= ~touching | (rank[:-1] <= rank[1:])
+        wins[:-1] &= ~touching | (rank[:-1] < rank[1:])
         at, rank = at[wins], rank[wins]
         symbols[at] = FIRST_RULE + sum(map(len, rules)) + rank
         symbols = np.delete(symbols, at + 1)

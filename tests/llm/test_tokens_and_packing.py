@@ -67,6 +67,13 @@ def test_fullest_fitting_bin_is_used_and_fullest_closes():
     assert bins.place(3) == (5, 0) or bins.place(2) == (4, 8)
 
 
+def rule_lengths(rules):
+    lengths = [1] * 49408
+    for a, b in rules.tolist():
+        lengths.append(lengths[a] + lengths[b])
+    return lengths[49408:]
+
+
 def test_grammar_round_trip_and_random_access():
     rng = np.random.default_rng(1)
     phrases = [rng.integers(0, 40, 6).astype("<u4") for _ in range(30)]
@@ -87,6 +94,17 @@ def test_grammar_round_trip_and_random_access():
             assert (shard.part(n, start, stop) == run[start:stop]).all()
 
 
+def test_runs_and_copies_shrink_until_no_pair_is_frequent():
+    rng = np.random.default_rng(2)
+    copied = np.tile(rng.integers(0, 40_000, 5000), 100).astype("<u4")
+    for ids, most in ((np.full(1_000_000, 7, "<u4"), 20), (copied, 1000), (np.full(1, 7, "<u4"), 1)):
+        symbols, ends, rules = compress(ids, np.array([len(ids)]))
+        assert len(symbols) <= most
+        shard = TokenShard.open({"doc_ids": b"", "ends": ends.astype("<i8").tobytes(), "symbols": symbols.tobytes(), "rules": rules.tobytes(),
+                                 "rule_lengths": np.array(rule_lengths(rules), "<u4").tobytes()})
+        assert (shard.document(0) == ids).all()
+
+
 def test_token_files_hold_all_documents_in_order(spark, docs):
     path = fresh_dir(spark, "token-files")
     write_token_files(docs, path, PATH)
