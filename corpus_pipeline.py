@@ -3,7 +3,8 @@
 STAGES name the steps in order.  Each takes (spark, docs, sf_dir) and returns a
 DataFrame; `run` stores what a step returns and hands the stored rows to the next.
 All steps but the last return the columns of the documents table.  A document is
-known by its doc_id; rows without one are dropped where duplicates are removed.
+known by all its columns, so rows without a doc_id, or with one that others share,
+are judged by themselves.
 """
 
 from __future__ import annotations
@@ -16,6 +17,16 @@ from quarry.llm.common import saved
 from quarry.llm.queries import read_documents, tokenizer_file
 
 
+def by_row(docs: DataFrame) -> DataFrame:
+    """Adds _row, a hash of all columns: only rows that are equal throughout share it."""
+    return docs.withColumn("_row", F.xxhash64(*[x for c in docs.columns for x in (F.col(c).isNull(), F.col(c))]))
+
+
+def named_by_row(rows: DataFrame) -> DataFrame:
+    """The rows with _row as their doc_id."""
+    return rows.drop("doc_id").withColumnRenamed("_row", "doc_id")
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents in no known language and fills in missing language codes."""
     found = language.identify_languages(docs, language.fit_language_model(docs))
@@ -25,26 +36,34 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that fail the quality rules, and lines that many documents of a host share."""
-    verdicts = (line_quality.check_quality(docs).where("kept").select("doc_id", "removed_lines")
-                .dropDuplicates(["doc_id"]))
+    rows = by_row(docs)
+    verdicts = (line_quality.check_quality(named_by_row(rows)).where("kept")
+                .select(F.col("doc_id").alias("_row"), "removed_lines").dropDuplicates(["_row"]))
     clean = F.udf(line_quality.without_lines, "string", useArrow=True)
     cut = F.col("removed_lines").isNotNull()
-    return (docs.join(verdicts, "doc_id").withColumn("cleaned", clean(F.when(cut, F.col("text")), "removed_lines"))
+    return (rows.join(verdicts, "_row").withColumn("cleaned", clean(F.when(cut, F.col("text")), "removed_lines"))
             .withColumn("text", F.coalesce("cleaned", "text"))
             .withColumn("n_chars", F.when(cut, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
             .select(docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the first document of each group of near duplicates."""
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keeps the document with the smallest doc_id of each group of near duplicates; one without a doc_id comes last."""
+    rows = by_row(docs)
+    groups = (simhash.near_duplicates(named_by_row(rows)).select(F.col("doc_id").alias("_row"), "component_id")
+              .dropDuplicates(["_row"]))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = (groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+             .select("first._row"))
+    return rows.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats and leaves out documents so that the sources meet their target weights."""
-    copies = mixing.mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    rows = by_row(docs)
+    copies = (mixing.mix_sources(named_by_row(rows)).where("copies > 0")
+              .groupBy(F.col("doc_id").alias("_row")).agg(F.max("copies").alias("_copies")))
+    return rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from quarry.llm import mixing
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -27,6 +28,20 @@ def test_each_stage_acts_on_its_input(spark, tmp_path):
     assert sum(r.piece == 0 for r in packed) == docs.count()
 
 
+def test_rows_without_an_id_or_with_a_shared_one_are_judged_by_themselves(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("aeioulmnrst", k=rng.randint(2, 9))) for _ in range(900)]
+    good = [" ".join(rng.choices(words, k=200)) for _ in range(6)]
+    rows = [(None, good[0]), (None, good[1]), (7, good[2]), (7, good[3]), (7, "too short"), (8, good[4]), (None, good[4]), (9, good[5])]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], SCHEMA)
+    clean = corpus_pipeline.apply_quality_rules(spark, docs, "").checkpoint()
+    assert sorted(r.text for r in clean.collect()) == sorted([*good, good[4]])
+    single = corpus_pipeline.drop_near_duplicates(spark, clean, "").checkpoint()
+    assert {(r.doc_id, r.text) for r in single.collect()} == {(i, t) for i, t in rows if t in good} - {(None, good[4])}
+    mixed = corpus_pipeline.mix_sources(spark, single, "").count()
+    assert mixed == mixing.mix_sources(single).agg({"copies": "sum"}).first()[0]
+
+
 def test_no_documents(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
