@@ -74,8 +74,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
         tokenizer = word_tokenizer(tokenizer_file)
         for batch in batches:
             rows = []
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer.encode(texts)):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer.encode(batch.column(1))):
                 ids += end
                 for n, at in enumerate(range(0, len(ids), 4 * capacity)):
                     run = ids[at:at + 4 * capacity]

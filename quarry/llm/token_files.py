@@ -169,8 +169,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         tokenizer = word_tokenizer(tokenizer_file)
         number, size, doc_ids, texts = 0, 0, [], []
         for batch in batches:
-            encoded = tokenizer.encode([t or "" for t in batch.column(1).to_pylist()])
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoded):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer.encode(batch.column(1))):
                 doc_ids.append(doc_id)
                 texts.append(ids + end)
                 size += len(ids) // 4 + 1
