@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import chat, language, licenses, line_quality, mixing, neighbours, packing, sharding, simhash, token_files
+from quarry.llm import (chat, conversation_repair, curve_packing, language, licenses, line_quality, mixing, neighbours, packing,
+                        ranked_search, sharding, simhash, token_files)
 from quarry.session import fresh_dir
 
 VOCABULARY = "word_bpe_49k.json"
@@ -90,3 +94,54 @@ def formatted_chats(conversations: DataFrame) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licence statements found in every document."""
     return licenses.scan_licenses(read_documents(spark, folder))
+
+
+def pack_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token runs in full sequences of 2048, like documents side by side."""
+    return curve_packing.pack_along_curve(read_documents(spark, folder), tokenizer_file())
+
+
+def _repair_digests(edits: DataFrame) -> DataFrame:
+    """(conv_id, audit, repaired_sha256): each conversation's edits, and a digest of its repaired `role:text` lines.
+
+    A digest needs its text in one stream, so each conversation passes through one task,
+    message by message.
+    """
+    schema = pa.schema([("conv_id", pa.int64()), ("audit", pa.string()), ("repaired_sha256", pa.string())])
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, audit, kept, sha = None, [], False, hashlib.sha256()
+        for batch in batches:
+            done = []
+            for conv_id, edit, role, text in zip(*(c.to_pylist() for c in batch.columns)):
+                if audit and conv_id != current:
+                    done.append((current, "".join(audit), sha.hexdigest()))
+                    audit, kept, sha = [], False, hashlib.sha256()
+                current = conv_id
+                audit.append(edit)
+                if edit != "D":
+                    sha.update(("\n" * kept + f"{role}:{text}").encode())
+                    kept = True
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in done], schema=schema)
+        if audit:
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, (current, "".join(audit), sha.hexdigest())))], schema=schema)
+
+    return (edits.repartition("conv_id").sortWithinPartitions("conv_id", "row", "step").select("conv_id", "edit", "role", "text")
+            .mapInArrow(digest, "conv_id bigint, audit string, repaired_sha256 string"))
+
+
+def repaired_conversations(messages: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What was wrong with each of conversations(conv_id), and a digest of its repair; all zeros where it has no messages."""
+    edits, report = conversation_repair.repair_conversations(messages)
+    figures = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    found = conversation_repair.by_conversation(
+        [conversations, report, _repair_digests(edits)], [*figures, "audit", "repaired_sha256"])
+    return found.select("conv_id", *[F.coalesce(f, F.lit(0)).cast("bigint").alias(f) for f in figures],
+                        F.coalesce("audit", F.lit("")).alias("audit"),
+                        F.coalesce("repaired_sha256", F.lit(hashlib.sha256().hexdigest())).alias("repaired_sha256"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that suit each benchmark item best."""
+    items = spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet")
+    return ranked_search.rank_documents(read_documents(spark, folder), items)
