@@ -12,26 +12,22 @@ those that can't reach the best scores found so far are never opened.
 
 from __future__ import annotations
 
-import re
-from array import array
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.common import saved
 
-#: A term is a run of ASCII letters and digits and of any characters beyond ASCII.
-TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
-LOWER = {n: n + 32 for n in range(ord("A"), ord("Z") + 1)}
-#: A shard is closed when it has so many documents or filled cells.
-SHARD_DOCUMENTS, SHARD_CELLS = 32_768, 4_000_000
+#: A term is a run of ASCII letters and digits and of any characters beyond ASCII.  In UTF-8
+#: their bytes are these, A-Z being lower-cased; all others become spaces.
+TERM_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
+#: Most documents in a shard.
+SHARD_DOCUMENTS = 10_000
 #: Terms of items, repeats counted, that are searched for in one pass over the shards; every task gets them.
 TERMS_PER_PASS = 1_000_000
 #: Ranges of documents that are cut in one step of a search.
@@ -40,9 +36,12 @@ SHARD_SCHEMA = ("n_docs bigint, n_terms bigint, terms array<string>, found_in ar
                 "rows binary, columns binary, counts binary")
 
 
-def terms_of(text: str | None) -> list[str]:
-    """The terms of a text in order, with A-Z lower-cased; a null text has none."""
-    return TERM.findall(text.translate(LOWER)) if text else []
+def terms_of(texts: pa.Array) -> pa.ListArray:
+    """The terms of each text in order, perhaps with empty ones among them; a null text has none."""
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    _, ends, data = texts.buffers()
+    plain = pa.py_buffer((data.to_pybytes() if data else b"").translate(TERM_BYTES))
+    return pc.ascii_split_whitespace(pa.LargeStringArray.from_buffers(len(texts), ends, plain, offset=texts.offset))
 
 
 @dataclass
@@ -131,55 +130,42 @@ class Treap:
             found, scores = found[order], scores[order]
 
 
-class Shard:
-    """Collects documents and lays their counts out as a grid."""
-
-    def __init__(self) -> None:
-        self.documents: list[tuple[bool, int, int]] = []
-        self._terms: dict[str, int] = {}
-        self._term, self._owner, self._count = array("i"), array("i"), array("i")
-
-    def add(self, doc_id: int | None, found: list[str]) -> None:
-        """A document and its terms, repeats included."""
-        times = Counter(found)
-        self._term.extend([self._terms.setdefault(t, len(self._terms)) for t in times])
-        self._owner.extend([len(self.documents)] * len(times))
-        self._count.extend(times.values())
-        self.documents.append((doc_id is None, doc_id or 0, len(found)))
-
-    def full(self) -> bool:
-        """Whether the next document belongs in another shard."""
-        return len(self.documents) >= SHARD_DOCUMENTS or len(self._term) >= SHARD_CELLS
-
-    def record(self) -> pa.RecordBatch:
-        """One row of SHARD_SCHEMA: documents by doc_id, those without one last, and terms by frequency."""
-        unnamed, doc_ids, sizes = map(np.array, zip(*self.documents))
-        order = np.lexsort((doc_ids, unnamed))
-        term, owner = np.frombuffer(self._term, np.int32), np.frombuffer(self._owner, np.int32)
-        found_in = np.bincount(term, minlength=len(self._terms))
-        frequent = np.argsort(-found_in, kind="stable")
-        terms = pa.array(self._terms.keys(), pa.string()).take(pa.array(frequent))
-        one = {"n_docs": len(order), "n_terms": int(sizes.sum()), "terms": terms, "found_in": pa.array(found_in[frequent], pa.int32()),
-               "doc_ids": pa.array(doc_ids[order], pa.int64(), mask=unnamed[order]), "sizes": pa.array(sizes[order], pa.int32()),
-               "rows": np.argsort(frequent).astype("<i4")[term].tobytes(), "columns": np.argsort(order).astype("<i4")[owner].tobytes(),
-               "counts": self._count.tobytes()}
-        return pa.RecordBatch.from_arrays(
-            [pa.ListArray.from_arrays([0, len(v)], v) if isinstance(v, pa.Array) else pa.array([v]) for v in one.values()], names=list(one))
-
-
-def count_terms(docs: DataFrame) -> DataFrame:
+def lay_out(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch | None:
+    """A shard's grid as one row of SHARD_SCHEMA: documents by doc_id, those without one last, and terms by frequency."""
+    found = terms_of(texts)
+    words = found.values.dictionary_encode()
+    names, owner = words.dictionary, np.repeat(np.arange(len(texts)), np.diff(found.offsets.to_numpy()))
+    real = pc.not_equal(names, "").to_numpy(zero_copy_only=False)
+    term = words.indices.to_numpy()
+    owner, term = owner[real[term]], term[real[term]].astype(np.int64)
+    if not len(term):
+        return None
+    cells, counts = np.unique(owner * len(names) + term, return_counts=True)
+    owner, term = np.divmod(cells, len(names))
+    sizes = np.bincount(owner, weights=counts, minlength=len(texts)).astype(np.int64)
+    unnamed = doc_ids.is_null().to_numpy(zero_copy_only=False)
+    order = np.lexsort((doc_ids.fill_null(0).to_numpy(), unnamed, sizes == 0))[:np.count_nonzero(sizes)]
+    column = np.empty(len(texts), "<i4")
+    column[order] = np.arange(len(order))
+    found_in = np.bincount(term, minlength=len(names))
+    frequent = np.argsort(-found_in, kind="stable")[:np.count_nonzero(found_in)]
+    row = np.empty(len(names), "<i4")
+    row[frequent] = np.arange(len(frequent))
+    shard = {"n_docs": len(order), "n_terms": int(sizes.sum()), "terms": names.take(pa.array(frequent)).cast(pa.string()),
+             "found_in": pa.array(found_in[frequent], pa.int32()), "doc_ids": doc_ids.take(pa.array(order)),
+             "sizes": pa.array(sizes[order], pa.int32()), "rows": row[term].tobytes(), "columns": column[owner].tobytes(),
+             "counts": counts.astype("<i4").tobytes()}
+    return pa.RecordBatch.from_arrays(
+        [pa.ListArray.from_arrays([0, len(v)], v) if isinstance(v, pa.Array) else pa.array([v]) for v in shard.values()], names=list(shard))
+
+
+def count_terms(docs: DataFrame, shard_documents: int = SHARD_DOCUMENTS) -> DataFrame:
     """Shards of docs(doc_id, text); documents without terms are left out, as no search finds them."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = Shard()
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if found := terms_of(text.as_py()):
-                    shard.add(doc_id, found)
-                    if shard.full():
-                        yield shard.record()
-                        shard = Shard()
-        if shard.documents:
-            yield shard.record()
+            for at in range(0, batch.num_rows, shard_documents):
+                if shard := lay_out(*batch.slice(at, shard_documents).columns):
+                    yield shard
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(count, SHARD_SCHEMA)
 
@@ -193,7 +179,7 @@ def impact(counts: np.ndarray, sizes: np.ndarray, documents: int, terms: int, co
     return 1_000_000_000 * counts // (1000 * counts + 8 * damping)
 
 
-def rank_documents(docs: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
+def rank_documents(docs: DataFrame, items: DataFrame, k: int = 10, shard_documents: int = SHARD_DOCUMENTS) -> DataFrame:
     """(item_id, rank, doc_id, score): the k documents of docs(doc_id, text) that suit each of items(item_id, text) best.
 
     A document's score sums weight times impact over the item's terms that it has, once
@@ -204,10 +190,14 @@ def rank_documents(docs: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
     that share a doc_id are ranked each by itself.  Null texts and texts without terms
     neither find nor are found, and other columns are ignored.
     """
-    shards = saved(count_terms(docs), "term-counts")
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), terms_of(batch.column(1)).cast(pa.list_(pa.string()))], names=["item_id", "terms"])
+
+    shards = saved(count_terms(docs, shard_documents), "term-counts")
     documents, terms = shards.agg(F.coalesce(F.sum("n_docs"), F.lit(0)), F.sum("n_terms")).first()
-    split = F.udf(terms_of, "array<string>", useArrow=True)
-    wanted = saved(items.select(F.col("item_id").cast("bigint"), F.explode(split("text")).alias("term")).distinct(), "item-terms")
+    wanted = saved(items.select(F.col("item_id").cast("bigint"), "text").mapInArrow(split, "item_id bigint, terms array<string>")
+                   .select("item_id", F.explode("terms").alias("term")).where("term <> ''").distinct(), "item-terms")
     held = (shards.select(F.inline(F.arrays_zip("terms", "found_in"))).toDF("term", "n").join(wanted.select("term").distinct(), "term")
             .groupBy("term").agg(F.sum("n").alias("n")))
     weight = F.floor(1000 * F.log((2 * F.lit(documents) + 2) / (2 * F.col("n") + 1)))

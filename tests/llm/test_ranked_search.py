@@ -37,9 +37,8 @@ def expected(docs, items, k):
     return out
 
 
-@pytest.mark.parametrize("shard_documents, passes", [(32_768, 1), (7, 3)])
+@pytest.mark.parametrize("shard_documents, passes", [(10_000, 1), (7, 3)])
 def test_ranks_equal_those_of_scoring_everything(spark, monkeypatch, shard_documents, passes):
-    monkeypatch.setattr(S, "SHARD_DOCUMENTS", shard_documents)
     monkeypatch.setattr(S, "TERMS_PER_PASS", 10 ** 9 if passes == 1 else 60)
     rng = random.Random(9)
     lexicon = [f"w{int(rng.paretovariate(0.6)) % 400}" for _ in range(900)]
@@ -50,7 +49,7 @@ def test_ranks_equal_those_of_scoring_everything(spark, monkeypatch, shard_docum
     items = [(i, " ".join(rng.choices(lexicon, k=rng.choice([1, 6, 30])))) for i in range(25)]
     items += [(100, docs[5][1]), (101, None), (102, "nowhere"), (103, "É, X w1 w1"), (104, "w1"), (104, "w2"), (None, "é")]
     table = spark.createDataFrame(docs, "doc_id bigint, text string").repartition(3).withColumn("terms", F.lit(1))
-    got = S.rank_documents(table, spark.createDataFrame(items, "item_id bigint, text string"), 10).collect()
+    got = S.rank_documents(table, spark.createDataFrame(items, "item_id bigint, text string"), 10, shard_documents).collect()
     assert sorted(map(tuple, got), key=str) == sorted(expected(docs, items, 10), key=str)
 
 
