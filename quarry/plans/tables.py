@@ -106,7 +106,7 @@ def create_trial_table(spark: SparkSession, folder: str) -> DataFrame:
     else:
         raise RuntimeError("creating the experiments table twice did not fail")
     T.append_rows(_trial_rows(spark, folder).where(F.lit(False)), name, TRIAL_NAMES)
-    return spark.table(name)
+    return T.scan_managed_table(spark, name)
 
 
 def append_trial_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +115,7 @@ def append_trial_rows(spark: SparkSession, folder: str) -> DataFrame:
     T.create_managed_table(spark, name)
     ok, _ = T.split_writable(_trial_rows(spark, folder), TRIAL_NAMES)
     T.append_rows(ok.orderBy("batch_id", "row_id"), name, TRIAL_NAMES)
-    return spark.table(name)
+    return T.scan_managed_table(spark, name)
 
 
 def trial_managed_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,7 +129,7 @@ def trial_managed_table(spark: SparkSession, folder: str) -> DataFrame:
     rejected.select("row_id", "batch_id", *TRIAL_NAMES).write.mode("overwrite").parquet(
         fresh_dir(spark, "experiments-rejected"))
     T.append_rows(ok.orderBy("batch_id", "row_id"), name, TRIAL_NAMES)
-    return spark.table(name)
+    return T.scan_managed_table(spark, name)
 
 
 def trial_append_once(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,11 +2,10 @@
 
 A managed table is a `csv` table without a LOCATION, so the warehouse owns its
 files and DROP TABLE removes them.  Values are written unquoted, joined by the
-separator, with null as '\\N'.  An unquoted file cannot hold its own separator
-or a line break, so rows whose values hold a tab, CR, LF or '\\x01' are split
-off before writing rather than corrupting the table.
-
-The text '\\N' itself therefore reads back as null.
+separator, with null as '\\N'.  A backslash in a text is written twice, so that the text
+'\\N' differs from null; `scan_managed_table` undoes this.  An unquoted file cannot hold
+its own separator or a line break, so rows whose values hold a tab, CR, LF or '\\x01' are
+split off before writing rather than corrupting the table.
 """
 
 from __future__ import annotations
@@ -62,9 +61,19 @@ def split_writable(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame,
     return rows.where(ok), rows.where(~ok)
 
 
+def _texts_replaced(rows: DataFrame, found: str, by: str) -> DataFrame:
+    return rows.select(*[F.replace(F.col(n), F.lit(found), F.lit(by)).alias(n) if t == "string" else F.col(n)
+                         for n, t in rows.dtypes])
+
+
 def append_rows(rows: DataFrame, table: str, columns: Sequence[str]) -> None:
     """Appends `columns` of `rows` to `table` by position, keeping earlier rows."""
-    rows.select(*columns).write.insertInto(table)
+    _texts_replaced(rows.select(*columns), "\\", "\\\\").write.insertInto(table)
+
+
+def scan_managed_table(spark: SparkSession, table: str) -> DataFrame:
+    """The rows of a managed table, texts as they were when appended."""
+    return _texts_replaced(spark.table(table), "\\\\", "\\")
 
 
 def create_table_from(rows: DataFrame, name: str) -> DataFrame:
@@ -100,7 +109,7 @@ class BatchTable:
         if found:
             run = log.agg(F.coalesce(F.max("run") + 1, F.lit(0))).first()[0]
             view = unique_name("pending")
-            pending.orderBy(self.batch).select(*self.columns).createOrReplaceTempView(view)
+            _texts_replaced(pending.orderBy(self.batch).select(*self.columns), "\\", "\\\\").createOrReplaceTempView(view)
             self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} PARTITION (run = {run}) SELECT * FROM {view}")
             self.spark.catalog.dropTempView(view)
             batches.withColumn("run", F.lit(run).cast("bigint")).coalesce(1).write.insertInto(self.log)
@@ -109,4 +118,4 @@ class BatchTable:
     def read(self) -> DataFrame:
         """The rows of all recorded runs."""
         runs = self.spark.table(self.log).select("run").distinct()
-        return self.spark.table(self.name).join(runs, "run", "left_semi").select(*self.columns)
+        return scan_managed_table(self.spark, self.name).join(runs, "run", "left_semi").select(*self.columns)

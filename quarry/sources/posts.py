@@ -9,7 +9,8 @@ file is one task: producers should write many moderate files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 POSTS_SCHEMA = T.StructType([
@@ -38,7 +39,7 @@ CSV_OPTIONS = {
 }
 
 
-# Null is written as an unquoted empty field and the empty string as "".  The reader's
+# Every field is quoted but null, which is an unquoted empty field.  The reader's
 # null marker is a text that never fills a whole field, so an unquoted empty field
 # still reads as null while "" reads as the empty string.
 READ_NULL_MARKER = "\u0001NULL\u0001"
@@ -51,5 +52,16 @@ def read_quoted_csv(spark: SparkSession, path: str, schema: T.StructType = POSTS
 
 
 def write_quoted_csv(df: DataFrame, path: str) -> None:
-    """Writes `df` as headed CSV that `read_quoted_csv` reads back losslessly."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Writes `df` as headed CSV that `read_quoted_csv` reads back losslessly.
+
+    Spark's own writer quotes either no plain value or null too, so records are put
+    together here.  The first one of each file brings the header.
+    """
+    def field(name: str, kind: str) -> Column:
+        text = F.date_format(name, TIMESTAMP_FORMAT) if kind == "timestamp" else F.col(name).cast("string")
+        return F.coalesce(F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"')), F.lit(""))
+
+    record = F.concat_ws(",", *[field(name, kind) for name, kind in df.dtypes])
+    is_first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    header = F.when(is_first, F.lit(",".join(df.columns) + "\n")).otherwise("")
+    df.select(F.concat(header, record).alias("value")).write.mode("overwrite").text(path)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from helpers import as_multiset, duck
 from quarry.operators import association as A
 from quarry.plans import association as P
+from quarry.sources.posts import POST_COLUMNS, write_quoted_csv
+from quarry.sources.text_output import read_word_list
 
 # Five made-up posts: a repeated word, a null title, a null label and a multi-line body.
 POSTS = [
@@ -184,3 +186,24 @@ def test_neighbours_and_alike_communities(spark, tiny):
     assert [(r.word_a, r.word_b, r.n_ab, r.pmi) for r in P.word_collocations(spark, tiny).collect()] == \
         [("fog", "fog", 5, pytest.approx(math.log(8 / 5)))]
     assert [tuple(r) for r in P.community_similarity(spark, tiny).collect()] == [("c", "d", 0.0)]
+
+
+def test_the_written_word_list_is_the_answer_and_is_replaced(spark, tmp_path):
+    # Made-up posts: 'tea' and 'jam' tie for '1'; in the second export only 'fog' is left.
+    first = posts_folder(spark, tmp_path / "a", [(1, "c", 0, "tea jam " * 5, "1"), (2, "c", 0, "fog " * 9, "0")])
+    second = posts_folder(spark, tmp_path / "b", [(1, "c", 0, "fog " * 5, "1"), (2, "c", 0, "tea " * 9, "0")])
+    out = str(tmp_path / "words")
+    for folder, words in ((first, ["jam", "tea"]), (first, ["jam", "tea"]), (second, ["fog"])):
+        write_quoted_csv(spark.read.parquet(f"{folder}/posts.parquet").select(*POST_COLUMNS), f"{folder}/csv")
+        best = P.distinctive_words_from_csv(spark, f"{folder}/csv", out)
+        assert sorted(r.word for r in best.collect()) == words
+        assert sorted(r.word for r in read_word_list(spark, out).collect()) == words
+
+
+def test_a_preview_has_ten_rows_of_the_table(spark, odd, tiny):
+    posts = spark.read.parquet(f"{odd}/posts.parquet")
+    shown = P.preview_posts(spark, odd)
+    rows = spark.createDataFrame(shown.collect(), shown.schema)
+    assert rows.count() == 10 and rows.columns == posts.columns
+    assert rows.exceptAll(posts).count() == 0
+    assert P.preview_posts(spark, tiny).count() == 4

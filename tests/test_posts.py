@@ -54,6 +54,14 @@ def test_csv_round_trip_of_the_odd_table(spark, odd, tmp_path):
     assert posts.exceptAll(back).count() == 0
 
 
+def test_csv_quotes_everything_but_null(spark, tmp_path):
+    row = (7, "c", None, T0, T0, "", "plain", "1")
+    write_quoted_csv(spark.createDataFrame([row], POSTS_SCHEMA).coalesce(1), str(tmp_path / "one"))
+    text = next((tmp_path / "one").glob("part-*")).read_text().splitlines()[1]
+    assert text == '"7","c",,"2024-03-01T12:00:00.123456Z","2024-03-01T12:00:00.123456Z","","plain","1"'
+    assert tuple(read_quoted_csv(spark, str(tmp_path / "one")).first()) == row
+
+
 def test_latest_versions(odd_posts):
     got = {r.post_id: r.label for r in latest_versions(odd_posts).collect()}
     assert got == {1: "1\r", 2: None, 3: "1.0"}

@@ -150,15 +150,32 @@ def test_batches_land_once_across_reruns(spark, odd):
     assert _empty_as_null(table.read().collect()) == _empty_as_null(ok.select(*P.TRIAL_NAMES).collect())
 
 
-def test_managed_values_keep_quotes_and_nul(spark):
+# Made-up values that a text format could take for markup, null or an escape.
+MARKUP = [(1, 'say "hi"', "a\x00b", "\\ back", "# no comment"), (2, "\\N", None, "\\\\N", "ends in \\"),
+          (3, "\\\\", "\\n", "N\\N", "\\\\\\")]
+TRIAL_SCHEMA = "id int, experiment_name string, subject string, date string, result string"
+
+
+def test_managed_values_come_back_as_they_were(spark):
     db = unique_name("m")
     spark.sql(f"CREATE DATABASE {db}")
     T.create_managed_table(spark, f"{db}.experiments")
-    # Made-up values that a text format could take for markup.
-    values = (1, 'say "hi"', "a\x00b", "\\ back", "# no comment")
-    row = spark.createDataFrame([values], "id int, experiment_name string, subject string, date string, result string")
-    T.append_rows(row, f"{db}.experiments", P.TRIAL_NAMES)
-    assert tuple(spark.table(f"{db}.experiments").first()) == values
+    T.append_rows(spark.createDataFrame(MARKUP, TRIAL_SCHEMA), f"{db}.experiments", P.TRIAL_NAMES)
+    assert sorted(map(tuple, T.scan_managed_table(spark, f"{db}.experiments").collect())) == MARKUP
+    batches = T.BatchTable(spark, f"{db}.batches")
+    batches.append(spark.createDataFrame([(*r, r[0]) for r in MARKUP], TRIAL_SCHEMA + ", batch_id bigint"))
+    assert sorted(map(tuple, batches.read().collect())) == MARKUP
+
+
+def test_the_whole_table_job_puts_rows_that_cannot_be_stored_aside(spark, tmp_path, monkeypatch):
+    rows = [(n, n % 2, *r) for n, r in enumerate([*MARKUP, (4, "tab\there", "", "", ""), (5, "x", "line\nbreak", "", "")])]
+    (spark.createDataFrame(rows, f"row_id bigint, batch_id bigint, {TRIAL_SCHEMA}").write.parquet(f"{tmp_path}/trial_rows.parquet"))
+    asides = []
+    fresh_dir = P.fresh_dir
+    monkeypatch.setattr(P, "fresh_dir", lambda s, name: asides.append(fresh_dir(s, name)) or asides[-1])
+    assert sorted(map(tuple, P.trial_managed_table(spark, str(tmp_path)).collect())) == MARKUP
+    rejected = spark.read.parquet(next(p for p in asides if "rejected" in p))
+    assert sorted((r.row_id, r.experiment_name) for r in rejected.collect()) == [(3, "tab\there"), (4, "x")]
 
 
 def test_master_table_keeps_the_last_usable_line(spark, tmp_path):
