@@ -1,4 +1,4 @@
-"""Post versions: newest-version selection, keyed upserts and a quarantine report.
+"""Post versions: newest-version selection and a quarantine report.
 
 A post is re-delivered as an exact copy (same post_id and ingested_at) or
 edited (same post_id, later ingested_at).  The newest version of a post is
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import WHITESPACE_CLASS
@@ -29,30 +29,6 @@ def latest_versions(rows: DataFrame, key: str | Sequence[str] = "post_id",
             .select(*[F.col(f"_r.{c}").alias(c) for c in cols]))
 
 
-def upsert_newest(spark: SparkSession, updates: DataFrame, path: str,
-                  key: str | Sequence[str] = "post_id", order: str = "ingested_at") -> None:
-    """Merges `updates` into the Parquet table at `path`, which keeps the newest row per key.
-
-    A merge only adds files: the newest updates with their key and order.  Stored
-    files are never replaced, so a merge that stops midway loses nothing, and
-    running it again changes nothing.  `read_upserted` picks the newest row of each
-    key; `compact_upserted` writes those to a new folder once old rows pile up.
-    """
-    keys = [key] if isinstance(key, str) else list(key)
-    (latest_versions(updates, keys, order).withColumn("_key", F.struct(*keys)).withColumn("_order", F.col(order))
-     .write.mode("append").parquet(path))
-
-
-def read_upserted(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """`columns` of the newest row of each key in an upsert table."""
-    return latest_versions(spark.read.parquet(path), "_key", "_order").select(*columns)
-
-
-def compact_upserted(spark: SparkSession, path: str, new_path: str) -> None:
-    """Writes the newest rows of the upsert table at `path` to `new_path`, where merges can go on."""
-    latest_versions(spark.read.parquet(path), "_key", "_order").write.parquet(new_path)
-
-
 def _blank(c: str):
     return F.coalesce(F.col(c), F.lit("")).rlike(f"^[{WHITESPACE_CLASS}]*$")
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.posts import clean_versions, read_upserted, upsert_newest, validation_reasons
+from quarry.operators.keyed import merge_batch, read_merged
+from quarry.operators.posts import clean_versions, validation_reasons
 from quarry.session import fresh_dir
 from quarry.sources.posts import POST_COLUMNS
 from quarry.sources.tables import read_table
@@ -20,9 +21,9 @@ def posts_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
     posts = read_table(spark, folder, "posts").select(*POST_COLUMNS)
     cut = F.lit(FIRST_LOAD_BEFORE).cast("timestamp")
     path = fresh_dir(spark, "posts-latest")
-    upsert_newest(spark, posts.where(F.col("ingested_at") < cut), path)
-    upsert_newest(spark, posts.where(F.col("ingested_at") >= cut), path)
-    return read_upserted(spark, path, POST_COLUMNS)
+    for n, load in enumerate((F.col("ingested_at") < cut, F.col("ingested_at") >= cut)):
+        merge_batch(posts.where(load), path, ["post_id"], "ingested_at", n)
+    return read_merged(spark, path, POST_COLUMNS)
 
 
 def posts_validation(spark: SparkSession, folder: str) -> DataFrame:

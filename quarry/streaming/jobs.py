@@ -18,7 +18,7 @@ from quarry.functions.parsing import utc_date, utc_floor
 from quarry.operators import association as A
 from quarry.operators import matrix as M
 from quarry.operators.ledger import CountTable
-from quarry.operators.posts import read_upserted, upsert_newest
+from quarry.operators.keyed import merge_batch, read_merged
 from quarry.session import stored
 from quarry.sources.delimited import STAFF_COLUMNS, parse_delimited
 from quarry.sources.posts import POST_COLUMNS, POSTS_SCHEMA
@@ -83,14 +83,13 @@ def _start(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str = "ap
 def _keyed_sink(table: str, keys: list[str]):
     """foreachBatch sink: each batch's rows replace the stored rows of their keys."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_newest(batch.sparkSession, batch.withColumn("_v", F.lit(batch_id).cast("bigint")),
-                      table, keys, "_v")
+        merge_batch(batch.withColumn("_v", F.lit(batch_id).cast("bigint")), table, keys, "_v", batch_id)
     return sink
 
 
 def read_keyed(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
     """The current rows of a table kept by a keyed sink."""
-    return read_upserted(spark, table, columns)
+    return read_merged(spark, table, columns)
 
 
 # --- jobs ------------------------------------------------------------------------------------
@@ -110,7 +109,7 @@ def start_latest_posts_upsert(posts: DataFrame, table: str, checkpoint: str,
                               trigger: dict | None = None) -> StreamingQuery:
     """Keeps the newest version of every post in `table`, merged by post_id."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_newest(batch.sparkSession, batch.select(*POST_COLUMNS), table, "post_id", "ingested_at")
+        merge_batch(batch.select(*POST_COLUMNS), table, ["post_id"], "ingested_at", batch_id)
     return _start(posts, checkpoint, trigger, "append", sink)
 
 
@@ -211,7 +210,7 @@ def start_distinctive_words(posts: DataFrame, counts_table: str, answer_path: st
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         _keyed_sink(counts_table, ["word", "label"])(batch, batch_id)
-        current = read_upserted(spark, counts_table, ["word", "label", "n_wl"])
+        current = read_merged(spark, counts_table, ["word", "label", "n_wl"])
         best = A.top_with_ties(A.scores_for_label(A.pmi_scores(current, min_count=min_count), label))
         best.write.mode("overwrite").parquet(answer_path)
     return _start(counts, checkpoint, trigger, "update", sink)
@@ -240,7 +239,9 @@ def start_matrix_multiply(lines: DataFrame, problems: DataFrame, cells_table: st
 
     Each batch is merged into the stored coordinates, where the greatest (file, line_no)
     wins whenever it arrives.  Then only the product rows of A rows it names and the product
-    columns of B columns it names are computed anew, from the stored coordinates.
+    columns of B columns it names are computed anew, each cell once: named rows meet all
+    of B, and the other rows the named columns.  Values are never corrected by differences,
+    which would add up rounding errors and can't undo a NaN.
     """
     cell = ["problem_id", "matrix", "i", "j"]
 
@@ -248,17 +249,18 @@ def start_matrix_multiply(lines: DataFrame, problems: DataFrame, cells_table: st
         spark = batch.sparkSession
         entries = stored(M.read_matrix_entries(batch).withColumn("position", F.struct("file", "line_no"))
                          .select(*cell, "value", "position"), "matrix-entries")
-        upsert_newest(spark, entries, cells_table, cell, "position")
-        cells = stored(read_upserted(spark, cells_table, [*cell, "value"])
-                       .join(entries.select("problem_id").distinct(), "problem_id", "left_semi"), "matrix-cells")
-        parts = []
-        for matrix, index in (("A", "i"), ("B", "j")):
-            named = entries.where(F.col("matrix") == matrix).select("problem_id", index).distinct()
-            side = cells.where(F.col("matrix") == matrix).join(named, ["problem_id", index], "left_semi")
-            other = cells.where(F.col("matrix") != matrix)
-            parts.append(M.multiply(side.select(*cell, "value").unionByName(other), problems)
-                         .join(named, ["problem_id", index], "left_semi").select("problem_id", "i", "j", "value"))
-        _keyed_sink(product_table, ["problem_id", "i", "j"])(parts[0].unionByName(parts[1]), batch_id)
+        merge_batch(entries, cells_table, cell, "position", batch_id)
+        rows, columns = (entries.where(F.col("matrix") == m).select("problem_id", "matrix", i, F.lit(True).alias("named")).distinct()
+                         for m, i in (("A", "i"), ("B", "j")))
+        cells = read_merged(spark, cells_table, [*cell, "value"]).join(entries.select("problem_id").distinct(), "problem_id", "left_semi")
+        cells = stored(cells.join(rows, ["problem_id", "matrix", "i"], "left").withColumnRenamed("named", "_row")
+                       .join(columns, ["problem_id", "matrix", "j"], "left")
+                       .select(*cell, "value", F.coalesce("_row", "named", F.lit(False)).alias("named")), "matrix-cells")
+        a, b = F.col("matrix") == "A", F.col("matrix") == "B"
+        products = (M.partial_products(cells.where(b | F.col("named")), problems)
+                    .unionByName(M.partial_products(cells.where((a & ~F.col("named")) | (b & F.col("named"))), problems)))
+        changed = M.fill_missing(M.emitted_cells(cells.where("named"), problems), M.sum_products(products))
+        _keyed_sink(product_table, ["problem_id", "i", "j"])(changed, batch_id)
     return _start(lines, checkpoint, trigger, "append", sink)
 
 

@@ -1,4 +1,4 @@
-"""Posts as CSV files, newest versions, keyed upserts and the quarantine report."""
+"""Posts as CSV files, newest versions, merged tables and the quarantine report."""
 
 import datetime as dt
 
@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import as_multiset, duck
-from quarry.operators.posts import compact_upserted, latest_versions, read_upserted, upsert_newest, validation_reasons
+from quarry.operators.keyed import merge_batch, parts_in_use, read_merged
+from quarry.operators.posts import latest_versions, validation_reasons
 from quarry.plans import posts as P
 from quarry.sources.posts import POST_COLUMNS, POSTS_SCHEMA, read_quoted_csv, write_quoted_csv
 
@@ -67,27 +68,28 @@ def test_latest_versions(odd_posts):
     assert got == {1: "1\r", 2: None, 3: "1.0"}
 
 
-def test_upsert_keeps_newest_and_is_idempotent(spark, odd_posts, tmp_path):
+def test_a_merged_table_keeps_the_newest_row_of_each_post(spark, odd_posts, tmp_path):
     path = str(tmp_path / "target")
-    upsert_newest(spark, odd_posts.where(F.col("title") == "edited"), path)
-    upsert_newest(spark, odd_posts, path)
-    upsert_newest(spark, odd_posts.where(F.col("post_id") == 1), path)
-    got = read_upserted(spark, path, POST_COLUMNS)
-    assert as_multiset(got.collect()) == as_multiset(latest_versions(odd_posts).collect())
-
-
-def test_stopped_merge_loses_nothing(spark, odd_posts, tmp_path):
-    path, compacted = str(tmp_path / "target"), str(tmp_path / "compacted")
-    upsert_newest(spark, odd_posts.where(F.col("post_id") == 1), path)
-    left_behind = odd_posts.where(F.col("post_id") == 3)
-    upsert_newest(spark, left_behind, path)
-    assert {r.post_id for r in read_upserted(spark, path, POST_COLUMNS).collect()} == {1, 3}
-    upsert_newest(spark, odd_posts, path)
-    compact_upserted(spark, path, compacted)
-    upsert_newest(spark, left_behind, compacted)
+    for n, part in enumerate((F.col("title") == "edited", F.lit(True), F.col("post_id") == 1)):
+        merge_batch(odd_posts.where(part), path, ["post_id"], "ingested_at", n)
     want = as_multiset(latest_versions(odd_posts).collect())
-    for table in (path, compacted):
-        assert as_multiset(read_upserted(spark, table, POST_COLUMNS).collect()) == want
+    assert as_multiset(read_merged(spark, path, POST_COLUMNS).collect()) == want
+    merge_batch(odd_posts.where("post_id = 1"), path, ["post_id"], "ingested_at", 2)  # the last batch, once more
+    assert as_multiset(read_merged(spark, path, POST_COLUMNS).collect()) == want
+
+
+def test_many_small_batches_stay_few_parts(spark, tmp_path):
+    path = str(tmp_path / "counts")
+    for n in range(11):
+        rows = spark.createDataFrame([(n % 3, n, n), (None, n, n)], "key int, value int, at int").coalesce(1)
+        merge_batch(rows, path, ["key"], "at", n, merge_every=4)
+        files = parts_in_use(spark, path).select(F.input_file_name()).distinct().collect()
+        assert len({f[0].rsplit("/", 1)[0] for f in files}) <= 4
+    want = [(0, 9), (1, 10), (2, 8), (None, 10)]
+    assert sorted(map(tuple, read_merged(spark, path, ["key", "value"]).collect()), key=str) == want
+    # A stop while the next merge was being written leaves its files unseen.
+    (tmp_path / "counts" / ".spark-staging-x" / "_merged=1" / "_batch=11").mkdir(parents=True)
+    assert read_merged(spark, path, ["key"]).count() == 4
 
 
 def test_validation_reasons(odd_posts):

@@ -100,6 +100,8 @@ def test_hourly_posts_count_a_post_once(spark, tmp_path, run):
 LINE_BATCHES = [
     [(1, "first.txt", 1, "A,1,1,2"), (1, "second.txt", 5, "B,1,2,7"), (1, "second.txt", 1, "B,1,1,3")],
     [(1, "first.txt", 9, "A,1,1,5"), (1, "second.txt", 2, "B,1,2,100"), (1, "first.txt", 3, "A,2,2,1"), (2, "first.txt", 1, "no")],
+    [(1, "second.txt", 7, "B,2,1,NaN"), (1, "second.txt", 8, "B,7,1,1")],
+    [(1, "second.txt", 9, "B,2,1,0.5"), (1, "first.txt", 10, "A,2,1,-2")],
 ]
 
 
@@ -110,7 +112,7 @@ def test_streamed_product_follows_overwritten_entries(spark, tmp_path):
         spark.createDataFrame(batch, J.MATRIX_LINE_SCHEMA).coalesce(1).write.mode("append").parquet(src)
         J.start_matrix_multiply(J.read_matrix_lines_stream(spark, src), problems, cells, out, ckpt).awaitTermination()
     got = sorted((r.i, r.j, r.value) for r in J.read_keyed(spark, out, ["i", "j", "value"]).collect())
-    assert got == [(1, 1, 15.0), (1, 2, 35.0), (2, 1, 0.0), (2, 2, 0.0)]
+    assert got == [(1, 1, 15.0), (1, 2, 35.0), (2, 1, -5.5), (2, 2, -14.0)]
     lines = spark.read.parquet(src)
     whole = M.multiply(M.resolve_duplicate_cells(M.read_matrix_entries(lines)), problems)
     assert got == sorted((r.i, r.j, r.value) for r in whole.collect())
