@@ -1,4 +1,4 @@
-"""Post versions: newest-version selection and a quarantine report.
+"""Post versions: the newest ones, their history and a quarantine report.
 
 A post is re-delivered as an exact copy (same post_id and ingested_at) or
 edited (same post_id, later ingested_at).  The newest version of a post is
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import WHITESPACE_CLASS
@@ -29,6 +29,27 @@ def latest_versions(rows: DataFrame, key: str | Sequence[str] = "post_id",
             .select(*[F.col(f"_r.{c}").alias(c) for c in cols]))
 
 
+def version_history(rows: DataFrame, key: str = "post_id", order: str = "ingested_at") -> DataFrame:
+    """Each state that a key was in, with valid_from and valid_to instead of `order`.
+
+    Rows equal in key and order are copies.  Versions in a row that agree in every other
+    column are one period, from the first of them until the next period begins; the last
+    one's valid_to is null.  A return to earlier values begins a new period.
+    """
+    state = [c for c in rows.columns if c != order]
+    by_time = Window.partitionBy(key).orderBy(order)
+    versions = rows.groupBy(key, order).agg(F.first(F.struct(*state)).alias("state"))
+    changed = versions.withColumn("before", F.lag(F.struct("state")).over(by_time)).where(~F.struct("state").eqNullSafe(F.col("before")))
+    return (changed.withColumn("valid_to", F.lead(order).over(by_time))
+            .select(*[F.col(f"state.{c}").alias(c) for c in state], F.col(order).alias("valid_from"), "valid_to"))
+
+
+def as_of(history: DataFrame, instant: Column) -> DataFrame:
+    """The rows of a history as they were at an instant, one for each key known by then."""
+    return (history.where((F.col("valid_from") <= instant) & (F.col("valid_to").isNull() | (F.col("valid_to") > instant)))
+            .drop("valid_from", "valid_to"))
+
+
 def _blank(c: str):
     return F.coalesce(F.col(c), F.lit("")).rlike(f"^[{WHITESPACE_CLASS}]*$")
 

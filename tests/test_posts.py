@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from helpers import as_multiset, duck
 from quarry.operators.keyed import merge_batch, parts_in_use, read_merged
-from quarry.operators.posts import latest_versions, validation_reasons
+from quarry.operators.posts import as_of, latest_versions, validation_reasons, version_history
 from quarry.plans import posts as P
 from quarry.sources.posts import POST_COLUMNS, POSTS_SCHEMA, read_quoted_csv, write_quoted_csv
 
@@ -92,6 +92,21 @@ def test_many_small_batches_stay_few_parts(spark, tmp_path):
     assert read_merged(spark, path, ["key"]).count() == 4
 
 
+def test_history_reads_back_every_moment(spark, odd, odd_posts):
+    posts = spark.read.parquet(f"{odd}/posts.parquet").select(*POST_COLUMNS)
+    history = version_history(posts).cache()
+    first, last = posts.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+    for share in (0, 0.3, 0.8, 1):
+        moment = F.lit(first + share * (last - first))
+        known = latest_versions(posts.where(F.col("ingested_at") <= moment)).drop("ingested_at")
+        assert as_multiset(as_of(history, moment).select(*known.columns).collect()) == as_multiset(known.collect())
+    # Made-up versions: unchanged for a day, edited, then as at first again.
+    rows = [(9, "c", None, T0, T0 + dt.timedelta(days=d), t, None, None) for d, t in enumerate(["x", "x", "X", "x", "x"])]
+    got = version_history(spark.createDataFrame(rows + rows[:2], POSTS_SCHEMA)).orderBy("valid_from").collect()
+    day = [T0 + dt.timedelta(days=d) for d in range(5)]
+    assert [(r.title, r.valid_from, r.valid_to) for r in got] == [("x", day[0], day[2]), ("X", day[2], day[3]), ("x", day[3], None)]
+
+
 def test_validation_reasons(odd_posts):
     got = sorted((r.post_id, r.reason, r.n_copies) for r in validation_reasons(odd_posts).collect())
     assert got == [(1, "bad_label", 1), (1, "bad_label", 1), (2, "missing_label", 2),
@@ -101,6 +116,7 @@ def test_validation_reasons(odd_posts):
 @pytest.mark.parametrize("name,sql", [
     ("posts_latest_versions", P.POSTS_LATEST_VERSIONS_SQL),
     ("posts_validation", P.POSTS_VALIDATION_SQL),
+    ("post_history", P.POST_HISTORY_SQL),
 ])
 def test_jobs_match_expected_sql(spark, odd, name, sql):
     got = getattr(P, name)(spark, odd).collect()
