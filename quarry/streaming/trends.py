@@ -1,7 +1,8 @@
 """Words that suddenly surge: far more frequent on a day than in the week before.
 
-Spark keeps the last days' counts of every word as state.  A timer for each word, moved on
-whenever it occurs, removes the state of words that have not occurred for a week.
+Spark keeps the last days' counts of all words as state, in groups of words, since a call
+for every single word would cost more than its counting.  A word that has not occurred for
+a week leaves the state; a timer sees to it where no other word of the group occurs.
 """
 
 from __future__ import annotations
@@ -25,43 +26,53 @@ LEAST = 5
 ANY = ""
 #: Rows may come this much out of order.
 LATE = "1 day"
+#: Groups of words; each has a state and a timer of its own.
+GROUPS = 1024
+DAY_MS = 86_400_000
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Sums up a task's words by day, so that a common word costs one row for each task."""
     for batch in batches:
-        yield batch.groupby(["word", "day"], as_index=False)["n"].sum()
+        yield batch.groupby(["group", "word", "day"], as_index=False)["n"].sum()
 
 
-def _follow(key: tuple[str], counts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Adds a word's new counts to its last days and returns the days that changed."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    days = dict(zip(*state.get)) if state.exists else {}
+def _follow(key: tuple[int], counts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Adds new counts to the last days of a group's words and returns the days that changed."""
+    words: dict[str, dict[int, int]] = {}
+    for word, day, n in zip(*state.get) if state.exists else ():
+        words.setdefault(word, {})[day] = n
     changed = set()
-    for batch in counts:
-        for day, n in zip(batch["day"], batch["n"]):
-            number = day.toordinal()
+    for batch in () if state.hasTimedOut else counts:
+        for word, day, n in zip(batch["word"], batch["day"], batch["n"]):
+            days, number = words.setdefault(word, {}), day.toordinal()
             days[number] = days.get(number, 0) + int(n)
-            changed.add(number)
-    found = [(dt.date.fromordinal(d), key[0], days[d], sum(days.get(d - back, 0) for back in range(1, WEEK + 1))) for d in sorted(changed)]
-    newest = max(days)
-    days = {d: n for d, n in days.items() if d >= newest - WEEK - 1}
-    state.update((list(days), list(days.values())))
-    over = dt.datetime.fromordinal(newest + WEEK + 2).replace(tzinfo=dt.timezone.utc)
-    state.setTimeoutTimestamp(max(int(over.timestamp() * 1000), state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame(found, columns=["day", "word", "n", "n_before"])
+            changed.add((number, word))
+    found = [(dt.date.fromordinal(d), w, words[w][d], sum(words[w].get(d - back, 0) for back in range(1, WEEK + 1)))
+             for d, w in sorted(changed)]
+    now = state.getCurrentWatermarkMs()
+    today = now // DAY_MS + dt.date(1970, 1, 1).toordinal()
+    words = {w: days for w, days in words.items() if max(days) > today - WEEK - 1}
+    left = [(w, d, n) for w, days in words.items() for d, n in days.items() if d >= max(days) - WEEK - 1]
+    if left:
+        state.update(tuple(map(list, zip(*left))))
+        idle_from = min(max(days) for days in words.values()) + WEEK + 1 - dt.date(1970, 1, 1).toordinal()
+        state.setTimeoutTimestamp(max(idle_from * DAY_MS, now + 1))
+    elif state.exists:
+        state.remove()
+    if found:
+        yield pd.DataFrame(found, columns=["day", "word", "n", "n_before"])
 
 
 def start_trending_words(posts: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keeps the daily counts of words and of their week before in `table`, from posts in order of ingested_at."""
     day = utc_date(F.col("ingested_at"))
+    group = F.pmod(F.xxhash64("word"), F.lit(GROUPS)).alias("group")
     words = posts.select(day.alias("day"), F.explode(F.array_append(tokens(post_text()), ANY)).alias("word"), F.lit(1).cast("bigint").alias("n"))
-    counted = (words.mapInPandas(_count, "word string, day date, n bigint")
-               .withColumn("time", F.col("day").cast("timestamp")).withWatermark("time", LATE))
-    followed = counted.groupBy("word").applyInPandasWithState(
-        _follow, "day date, word string, n bigint, n_before bigint", "days array<bigint>, counts array<bigint>", "update",
+    counted = (words.select("*", group).mapInPandas(_count, "group bigint, word string, day date, n bigint")
+               .withColumn("time", F.timestamp_seconds(F.unix_date("day").cast("bigint") * 86_400)).withWatermark("time", LATE))
+    followed = counted.groupBy("group").applyInPandasWithState(
+        _follow, "day date, word string, n bigint, n_before bigint", "words array<string>, days array<bigint>, counts array<bigint>", "update",
         GroupStateTimeout.EventTimeTimeout)
 
     def sink(batch: DataFrame, batch_id: int) -> None:

@@ -8,6 +8,12 @@ from quarry.sources.posts import POSTS_SCHEMA
 from quarry.streaming.jobs import read_posts_stream
 from quarry.streaming.trends import read_trending_words, start_trending_words
 
+def find_words(value):
+    """The words in a stored state, whatever Spark wraps it in."""
+    fields = value.asDict()
+    return fields["words"] if "words" in fields else [w for v in fields.values() if hasattr(v, "asDict") for w in find_words(v)]
+
+
 START = dt.datetime(2024, 5, 1, 0, 0, tzinfo=dt.timezone.utc)
 
 
@@ -31,5 +37,5 @@ def test_surges_equal_those_of_a_batch_count_and_idle_words_leave(spark, tmp_pat
         if day >= 7 and n >= 5 and 7 * n > 3 * before:
             want.append(((START + dt.timedelta(days=day)).date(), word, n, before))
     assert want and sorted(map(tuple, read_trending_words(spark, table).collect())) == sorted(want)
-    kept = spark.read.format("statestore").load(checkpoint).select("key.word").distinct().collect()
-    assert sorted(r.word for r in kept) == ["", "burst", "steady"]
+    kept = spark.read.format("statestore").load(checkpoint).select("value").collect()
+    assert {w for r in kept for w in find_words(r.value)} == {"", "burst", "steady"}
