@@ -28,6 +28,8 @@ DIMENSIONS = 4
 BITS = 15
 #: Documents whose counts are held at a time.
 BLOCK = 512
+#: Documents whose ids are held at a time.
+ROWS = 2048
 PROJECTION = np.random.default_rng(11).standard_normal((HASHED, DIMENSIONS)).astype(np.float32)
 
 
@@ -78,7 +80,7 @@ def _located(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(tokenizer_file)
         row = TaskContext.get().partitionId() << 33
-        for batch in batches:
+        for batch in (some.slice(at, ROWS) for some in batches for at in range(0, some.num_rows, ROWS)):
             documents = list(tokenizer.encode(batch.column(1)))
             points = project(documents)
             yield pa.RecordBatch.from_arrays(

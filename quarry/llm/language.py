@@ -15,15 +15,15 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 UNKNOWN = "und"
 #: About so many labelled documents of each language are read to fit a model.
 DOCUMENTS_PER_LANGUAGE = 3000
-#: So many of the sample's most frequent words are kept.
-KNOWN_WORDS = 40_000
+#: So many of each language's most frequent words in the sample are kept.
+KNOWN_WORDS = 10_000
 ORDERS = (5, 4, 3, 2, 1)
 #: Unseen words whose scores a worker remembers.
 REMEMBERED_WORDS = 100_000
@@ -110,9 +110,10 @@ def fit_language_model(labelled: DataFrame, documents_per_language: int = DOCUME
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["lang", "word", "n"])
 
     counted = sample.mapInArrow(count, "lang string, word string, n bigint")
-    by_word = (counted.groupBy("word", "lang").agg(F.sum("n").alias("n"))
-               .groupBy("word").agg(F.sum("n").alias("total"), F.collect_list(F.struct("lang", "n")).alias("by_lang"))
-               .orderBy(F.desc("total"), "word").limit(known_words).collect())
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    by_word = (counted.groupBy("word", "lang").agg(F.sum("n").alias("n")).withColumn("rank", rank)
+               .groupBy("word").agg(F.min("rank").alias("rank"), F.collect_list(F.struct("lang", "n")).alias("by_lang"))
+               .where(F.col("rank") <= known_words).orderBy("word").collect())
     place = {lang: i for i, lang in enumerate(languages)}
     counts = np.zeros((len(by_word), len(languages)))
     for i, row in enumerate(by_word):

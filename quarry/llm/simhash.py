@@ -27,8 +27,9 @@ MAX_DISTANCE = 3
 LEAF = 256
 #: Fingerprints that the upper tree is grown on.
 SAMPLE = 32_768
-#: Fingerprints in a shard: a small share of them all, but not over SHARD_ROWS.
-SHARDS, SHARD_ROWS = 64, 50_000
+#: Fingerprints in a shard: a small share of them all, but not over SHARD_ROWS.  Each border
+#: copies its shell, so shards are no smaller than they need to be.
+SHARDS, SHARD_ROWS = 16, 250_000
 #: Tasks that shards are dealt to; their few bytes would otherwise be merged into one or two.
 MOST_TASKS = 10_000
 #: Shingles counted at a time, so that very long texts need little memory.
@@ -73,16 +74,15 @@ def fingerprints(docs: DataFrame, words_per_shingle: int = 3) -> DataFrame:
 def choose_border(prints: np.ndarray, distance: int) -> tuple[np.uint64, int, np.ndarray] | None:
     """A vantage point, the radius of its ball and all distances to it.
 
-    The radius keeps both sides small, their shared shell included.  None if every
+    The radius keeps the larger side smallest, their shared shell included.  None if every
     radius leaves nearly all on one side: such fingerprints lie too close together.
     """
     point = prints[len(prints) // 2]
     away = np.bitwise_count(prints ^ point)
-    inside = np.cumsum(np.bincount(away, minlength=65)).astype(float)
+    inside = np.cumsum(np.bincount(away, minlength=65))
     radius = np.arange(65)
     outside = len(prints) - np.where(radius >= distance, inside[np.maximum(radius - distance, 0)], 0)
-    cost = inside ** 1.6 + outside ** 1.6
-    best = int(cost.argmin())
+    best = int(np.maximum(inside, outside).argmin())
     return (point, best, away) if max(inside[best], outside[best]) <= 0.9 * len(prints) else None
 
 

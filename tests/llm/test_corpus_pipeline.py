@@ -42,6 +42,19 @@ def test_rows_without_an_id_or_with_a_shared_one_are_judged_by_themselves(spark)
     assert mixed == mixing.mix_sources(single).agg({"copies": "sum"}).first()[0]
 
 
+def test_other_columns_come_through_whatever_their_names(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("aeioulmnrst", k=rng.randint(2, 9))) for _ in range(900)]
+    extra = ["removed_lines", "cleaned", "lang_pred", "score", "_row", "doc", "copies", "component_id"]
+    rows = [(i, " ".join(rng.choices(words, k=200)), "en", "s", 1, *[f"{c} {i}" for c in extra]) for i in range(4)]
+    docs = spark.createDataFrame(rows, SCHEMA + "".join(f", {c} string" for c in extra))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "").checkpoint()
+        assert docs.columns[5:] == extra, name
+        assert all(r[c] == f"{c} {r.doc_id}" for r in docs.collect() for c in extra), name
+    assert corpus_pipeline.pack_sequences(spark, docs, "").count() >= docs.count() > 0
+
+
 def test_no_documents(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 
 from quarry.llm.components import connected_components
-from quarry.llm.simhash import fingerprint, link, near_duplicates
+from quarry.llm.simhash import fingerprint, grow, link, near_duplicates, route
 
 
 def plain_fingerprint(text):
@@ -59,6 +59,15 @@ def test_tree_search_links_what_all_pairs_link():
         assert link(np.array(prints, np.uint64)).tolist() == plain_groups(prints)
 
 
+def test_every_close_pair_meets_in_one_of_many_shards():
+    prints = np.array(list(dict.fromkeys(scattered(random.Random(7), 3000))), np.uint64)
+    tree, shards = grow(prints, 400, 3)
+    parts = [set(rows.tolist()) for _, rows in route(tree, prints, 3)]
+    assert shards > 8 and max(map(len, parts)) <= 400
+    close = np.argwhere(np.triu(np.bitwise_count(prints[:, None] ^ prints) <= 3, 1))
+    assert len(close) and all(any(a in part and b in part for part in parts) for a, b in close.tolist())
+
+
 def test_close_fingerprints_all_link():
     rng = random.Random(9)
     base = rng.getrandbits(64)

@@ -28,6 +28,14 @@ def test_language_of_held_out_texts(spark):
     assert identify_languages(labelled.where("false"), model).count() == 0
 
 
+def test_a_small_language_beside_a_large_one(spark):
+    rng = random.Random(5)
+    rows = [("aa", sentence(rng, "aa", 300)) for _ in range(900)] + [("bb", sentence(rng, "bb")) for _ in range(40)]
+    model = fit_language_model(spark.createDataFrame(rows, "lang string, text string"), known_words=500)
+    held_out = spark.createDataFrame([(lang, sentence(rng, lang, 12)) for lang in ("aa", "bb") for _ in range(40)], "lang string, text string")
+    assert identify_languages(held_out, model).where("lang <> lang_pred").count() == 0
+
+
 def test_nothing_learned_means_undetermined(spark):
     none = spark.createDataFrame([("text", None)], "text string, lang string")
     row = identify_languages(none, fit_language_model(none)).first()
