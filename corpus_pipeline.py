@@ -18,20 +18,22 @@ from quarry.llm.queries import read_documents, tokenizer_file
 
 
 def by_row(docs: DataFrame) -> DataFrame:
-    """Adds _row, a hash of all columns: only rows that are equal throughout share it."""
-    return docs.withColumn("_row", F.xxhash64(*[x for c in docs.columns for x in (F.col(c).isNull(), F.col(c))]))
+    """(_row, doc): each document whole, and a hash of all its columns, which only equal rows share."""
+    values = [x for c in docs.columns for x in (F.col(c).isNull(), F.col(c))]
+    return docs.select(F.xxhash64(*values).alias("_row"), F.struct(*docs.columns).alias("doc"))
 
 
 def named_by_row(rows: DataFrame) -> DataFrame:
-    """The rows with _row as their doc_id."""
-    return rows.drop("doc_id").withColumnRenamed("_row", "doc_id")
+    """What operators need of the documents, with _row as their doc_id."""
+    return rows.select(F.col("_row").alias("doc_id"), "doc.text", "doc.source")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents in no known language and fills in missing language codes."""
-    found = language.identify_languages(docs, language.fit_language_model(docs))
+    hidden = [c if c in ("text", "lang") else f"own_{c}" for c in docs.columns]  # none is named like a new column
+    found = language.identify_languages(docs.toDF(*hidden), language.fit_language_model(docs))
     return (found.where(F.col("lang_pred") != language.UNKNOWN)
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns))
+            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(hidden).toDF(*docs.columns))
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,10 +43,10 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
                 .select(F.col("doc_id").alias("_row"), "removed_lines").dropDuplicates(["_row"]))
     clean = F.udf(line_quality.without_lines, "string", useArrow=True)
     cut = F.col("removed_lines").isNotNull()
-    return (rows.join(verdicts, "_row").withColumn("cleaned", clean(F.when(cut, F.col("text")), "removed_lines"))
-            .withColumn("text", F.coalesce("cleaned", "text"))
-            .withColumn("n_chars", F.when(cut, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-            .select(docs.columns))
+    text = F.coalesce(clean(F.when(cut, F.col("doc.text")), "removed_lines"), "doc.text")
+    n_chars = F.when(cut, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("doc.n_chars"))
+    return (rows.join(verdicts, "_row").withColumn("text", text)
+            .select(F.col("doc").withField("text", F.col("text")).withField("n_chars", n_chars).alias("doc")).select("doc.*"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +55,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     groups = (simhash.near_duplicates(named_by_row(rows)).select(F.col("doc_id").alias("_row"), "component_id")
               .dropDuplicates(["_row"]))
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    first = (groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    first = (groups.join(rows.select("_row", "doc.doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("first"))
              .select("first._row"))
-    return rows.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
+    return rows.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,7 +65,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     rows = by_row(docs)
     copies = (mixing.mix_sources(named_by_row(rows)).where("copies > 0")
               .groupBy(F.col("doc_id").alias("_row")).agg(F.max("copies").alias("_copies")))
-    return rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    return rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
