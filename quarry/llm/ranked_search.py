@@ -27,13 +27,11 @@ from quarry.llm.common import saved
 #: their bytes are these, A-Z being lower-cased; all others become spaces.
 TERM_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
 #: Most documents in a shard.
-SHARD_DOCUMENTS = 10_000
+SHARD_DOCUMENTS = 5000
 #: Terms of items, repeats counted, that are searched for in one pass over the shards; every task gets them.
 TERMS_PER_PASS = 1_000_000
 #: Ranges of documents that are cut in one step of a search.
 CUT_AT_ONCE = 64
-SHARD_SCHEMA = ("n_docs bigint, n_terms bigint, terms array<string>, found_in array<int>, doc_ids array<bigint>, sizes array<int>, "
-                "rows binary, columns binary, counts binary")
 
 
 def terms_of(texts: pa.Array) -> pa.ListArray:
@@ -130,44 +128,55 @@ class Treap:
             found, scores = found[order], scores[order]
 
 
-def lay_out(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch | None:
-    """A shard's grid as one row of SHARD_SCHEMA: documents by doc_id, those without one last, and terms by frequency."""
-    found = terms_of(texts)
-    words = found.values.dictionary_encode()
-    names, owner = words.dictionary, np.repeat(np.arange(len(texts)), np.diff(found.offsets.to_numpy()))
-    real = pc.not_equal(names, "").to_numpy(zero_copy_only=False)
-    term = words.indices.to_numpy()
-    owner, term = owner[real[term]], term[real[term]].astype(np.int64)
-    if not len(term):
-        return None
-    cells, counts = np.unique(owner * len(names) + term, return_counts=True)
-    owner, term = np.divmod(cells, len(names))
-    sizes = np.bincount(owner, weights=counts, minlength=len(texts)).astype(np.int64)
-    unnamed = doc_ids.is_null().to_numpy(zero_copy_only=False)
-    order = np.lexsort((doc_ids.fill_null(0).to_numpy(), unnamed, sizes == 0))[:np.count_nonzero(sizes)]
-    column = np.empty(len(texts), "<i4")
-    column[order] = np.arange(len(order))
-    found_in = np.bincount(term, minlength=len(names))
-    frequent = np.argsort(-found_in, kind="stable")[:np.count_nonzero(found_in)]
-    row = np.empty(len(names), "<i4")
-    row[frequent] = np.arange(len(frequent))
-    shard = {"n_docs": len(order), "n_terms": int(sizes.sum()), "terms": names.take(pa.array(frequent)).cast(pa.string()),
-             "found_in": pa.array(found_in[frequent], pa.int32()), "doc_ids": doc_ids.take(pa.array(order)),
-             "sizes": pa.array(sizes[order], pa.int32()), "rows": row[term].tobytes(), "columns": column[owner].tobytes(),
-             "counts": counts.astype("<i4").tobytes()}
-    return pa.RecordBatch.from_arrays(
-        [pa.ListArray.from_arrays([0, len(v)], v) if isinstance(v, pa.Array) else pa.array([v]) for v in shard.values()], names=list(shard))
+@dataclass
+class Shard:
+    """A grid of terms, the frequent ones first, and documents by doc_id, those without one last."""
+
+    doc_ids: pa.Array
+    sizes: np.ndarray
+    terms: pa.Array
+    found_in: np.ndarray
+    rows: np.ndarray
+    columns: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def lay_out(cls, doc_ids: pa.Array, texts: pa.Array) -> Shard:
+        """Documents without terms are left out, as no search finds them."""
+        found = terms_of(texts)
+        words = found.values.dictionary_encode()
+        names, owner = words.dictionary, np.repeat(np.arange(len(texts)), np.diff(found.offsets.to_numpy()))
+        real = pc.not_equal(names, "").to_numpy(zero_copy_only=False)
+        term = words.indices.to_numpy()
+        owner, term = owner[real[term]], term[real[term]].astype(np.int64)
+        cells, counts = np.unique(owner * len(names) + term, return_counts=True)
+        owner, term = np.divmod(cells, max(1, len(names)))
+        sizes = np.bincount(owner, weights=counts, minlength=len(texts)).astype(np.int64)
+        unnamed = doc_ids.is_null().to_numpy(zero_copy_only=False)
+        order = np.lexsort((doc_ids.fill_null(0).to_numpy(), unnamed, sizes == 0))[:np.count_nonzero(sizes)]
+        found_in = np.bincount(term, minlength=len(names))
+        frequent = np.argsort(-found_in, kind="stable")[:np.count_nonzero(found_in)]
+        column, row = np.empty(len(texts), np.int32), np.empty(len(names), np.int32)
+        column[order], row[frequent] = np.arange(len(order)), np.arange(len(frequent))
+        return cls(doc_ids.take(pa.array(order)), sizes[order], names.take(pa.array(frequent)), found_in[frequent], row[term], column[owner], counts)
+
+
+def shards(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[Shard]:
+    """The grids of batches of (doc_id, text)."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, most):
+            yield Shard.lay_out(*batch.slice(at, most).columns)
 
 
 def count_terms(docs: DataFrame, shard_documents: int = SHARD_DOCUMENTS) -> DataFrame:
-    """Shards of docs(doc_id, text); documents without terms are left out, as no search finds them."""
+    """(n_docs, n_terms, terms, found_in) of each shard: its sizes, and how many documents hold each term."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, shard_documents):
-                if shard := lay_out(*batch.slice(at, shard_documents).columns):
-                    yield shard
+        for shard in shards(batches, shard_documents):
+            lists = [pa.ListArray.from_arrays([0, len(v)], v) for v in (shard.terms.cast(pa.string()), pa.array(shard.found_in))]
+            yield pa.RecordBatch.from_arrays([pa.array([len(shard.sizes)]), pa.array([int(shard.sizes.sum())]), *lists],
+                                             names=["n_docs", "n_terms", "terms", "found_in"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(count, SHARD_SCHEMA)
+    return docs.mapInArrow(count, "n_docs bigint, n_terms bigint, terms array<string>, found_in array<bigint>")
 
 
 def impact(counts: np.ndarray, sizes: np.ndarray, documents: int, terms: int, columns: np.ndarray) -> np.ndarray:
@@ -194,11 +203,12 @@ def rank_documents(docs: DataFrame, items: DataFrame, k: int = 10, shard_documen
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column(0), terms_of(batch.column(1)).cast(pa.list_(pa.string()))], names=["item_id", "terms"])
 
-    shards = saved(count_terms(docs, shard_documents), "term-counts")
-    documents, terms = shards.agg(F.coalesce(F.sum("n_docs"), F.lit(0)), F.sum("n_terms")).first()
+    docs = docs.select(F.col("doc_id").cast("bigint"), "text")
+    counted = saved(count_terms(docs, shard_documents), "term-counts")
+    documents, terms = counted.agg(F.coalesce(F.sum("n_docs"), F.lit(0)), F.sum("n_terms")).first()
     wanted = saved(items.select(F.col("item_id").cast("bigint"), "text").mapInArrow(split, "item_id bigint, terms array<string>")
                    .select("item_id", F.explode("terms").alias("term")).where("term <> ''").distinct(), "item-terms")
-    held = (shards.select(F.inline(F.arrays_zip("terms", "found_in"))).toDF("term", "n").join(wanted.select("term").distinct(), "term")
+    held = (counted.select(F.inline(F.arrays_zip("terms", "found_in"))).toDF("term", "n").join(wanted.select("term").distinct(), "term")
             .groupBy("term").agg(F.sum("n").alias("n")))
     weight = F.floor(1000 * F.log((2 * F.lit(documents) + 2) / (2 * F.col("n") + 1)))
     weighted = saved(wanted.join(held, "term").select("item_id", "term", weight.alias("weight")), "item-weights")
@@ -206,33 +216,29 @@ def rank_documents(docs: DataFrame, items: DataFrame, k: int = 10, shard_documen
     found = None
     for n in range(passes):
         some = weighted.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == n).toArrow()
-        hits = _search(shards, some, documents, terms, k)
+        hits = _search(docs, some, documents, terms, k, shard_documents)
         found = hits if found is None else found.unionByName(hits)
     best = Window.partitionBy("item_id").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("item_id", "rank", "doc_id", "score")
 
 
-def _search(shards: DataFrame, weighted: pa.Table, documents: int, terms: int, k: int) -> DataFrame:
+def _search(docs: DataFrame, weighted: pa.Table, documents: int, terms: int, k: int, shard_documents: int) -> DataFrame:
     """The best k documents of every shard for each item of weighted(item_id, term, weight)."""
     weighted = weighted.sort_by("item_id").combine_chunks()
-    term, weights = weighted["term"].combine_chunks(), weighted["weight"].to_numpy()
+    term, weights = weighted["term"].combine_chunks().cast(pa.large_string()), weighted["weight"].to_numpy()
     ids = weighted["item_id"].to_pylist()
     borders = [0, *(i for i in range(1, len(ids)) if ids[i] != ids[i - 1]), len(ids)]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(batch.num_rows):
-                value = {name: column[at] for name, column in zip(batch.schema.names, batch.columns)}
-                rows, columns, counts = (np.frombuffer(value[c].as_py(), "<i4") for c in ("rows", "columns", "counts"))
-                worth = impact(counts.astype(np.int64), value["sizes"].values.to_numpy(), documents, terms, columns)
-                treap = Treap.build(rows, columns, worth)
-                row = pc.index_in(term, value_set=value["terms"].values.cast(term.type)).fill_null(-1).to_numpy()
-                doc_ids, out = value["doc_ids"].values.to_pylist(), []
-                for start, end in zip(borders, borders[1:]):
-                    own = row[start:end]
-                    found, scores = treap.best(own[own >= 0], weights[start:end][own >= 0], k)
-                    out += [(ids[start], doc_ids[c], s) for c, s in zip(found.tolist(), scores.tolist())]
-                if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], names=["item_id", "doc_id", "score"])
-
-    return shards.drop("n_docs", "n_terms", "found_in").mapInArrow(search, "item_id bigint, doc_id bigint, score bigint")
+        for shard in shards(batches, shard_documents):
+            treap = Treap.build(shard.rows, shard.columns, impact(shard.counts, shard.sizes, documents, terms, shard.columns))
+            row = pc.index_in(term, value_set=shard.terms).fill_null(-1).to_numpy()
+            doc_ids, out = shard.doc_ids.to_pylist(), []
+            for start, end in zip(borders, borders[1:]):
+                own = row[start:end]
+                found, scores = treap.best(own[own >= 0], weights[start:end][own >= 0], k)
+                out += [(ids[start], doc_ids[c], s) for c, s in zip(found.tolist(), scores.tolist())]
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], names=["item_id", "doc_id", "score"])
+
+    return docs.mapInArrow(search, "item_id bigint, doc_id bigint, score bigint")
