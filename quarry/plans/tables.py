@@ -21,6 +21,9 @@ from quarry.sources.tables import read_table
 STAFF_NAMES = [n for n, _ in D.STAFF_COLUMNS]
 TRIAL_NAMES = [n for n, _ in T.TRIAL_COLUMNS]
 
+# A list of files, however long, is added to a table in at most so many loads.
+LOADS = 50
+
 
 def _staff_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "staff_lines")
@@ -72,14 +75,19 @@ def staff_external_table(spark: SparkSession, files_dir: str, database: str | No
 
 def load_staff_files(spark: SparkSession, files: Sequence[str], database: str | None = None,
                      table: str = "employee") -> DataFrame:
-    """Registers the employee table over a new, empty folder, then loads `files` one at a
-    time in path order; returns the scan after the last load."""
+    """Registers the employee table over a new, empty folder, then loads `files` in path
+    order; returns the scan after the last load.
+
+    Files are loaded one at a time up to LOADS of them.  Of more, neighbours share a load, as
+    each load costs a job and a new listing of the whole table, however little it adds.
+    """
     database = database or unique_name("staff")
     location = fresh_dir(spark, f"{database}.db")
     D.register_external_table(spark, database, table, f"{location}/{table}",
                               database_location=location)
-    for path in sorted(files):
-        D.load_files(spark, database, table, path)
+    ordered, share = sorted(files), -(-len(files) // LOADS)
+    for at in range(0, len(ordered), max(share, 1)):
+        D.load_files(spark, database, table, ordered[at:at + share])
     return D.scan_table(spark, database, table)
 
 

@@ -80,6 +80,15 @@ def test_loads_append_files_in_order(spark, tmp_path):
     assert sorted(r.eid for r in got.collect() if r.eid) == sorted(r.eid for r in want.values() if r.eid)
 
 
+def test_many_files_share_loads(spark, tmp_path, monkeypatch):
+    paths = _write_files(str(tmp_path / "in"), {f"{k}.csv": [f"{k},Made Up"] for k in range(10, 17)})
+    loads, load = [], D.load_files
+    monkeypatch.setattr(P, "LOADS", 3)
+    monkeypatch.setattr(D, "load_files", lambda *a: (loads.append(a[-1]), load(*a)))
+    assert sorted(r.eid for r in P.load_staff_files(spark, paths).collect()) == list(range(10, 17))
+    assert [p for some in loads for p in some] == sorted(paths) and len(loads) == 3
+
+
 def test_staff_jobs_match_expected_sql(spark, odd):
     for name, sql in [("read_staff_delimited", P.READ_STAFF_DELIMITED_SQL),
                       ("staff_invalid_lines", P.STAFF_INVALID_LINES_SQL)]:
