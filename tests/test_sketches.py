@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import association as A
 from quarry.operators import classifier as C
+from quarry.operators import sketches as S
 from quarry.plans import sketches as P
 
 
@@ -62,3 +63,11 @@ def test_classifier_beats_chance_on_held_out_posts(spark, data_dir):
     assert scored.where((F.col("p_one") < 0) | (F.col("p_one") > 1)).count() == 0
     assert scored.where(F.pmod("post_id", F.lit(10)) != 0).count() == 0
     assert C.roc_auc(scored, truth) >= 0.75
+
+
+def test_frequent_words_read_the_posts_once(spark):
+    counts = spark.createDataFrame([("red", "1", 5), ("green", "1", 1)], "word string, label string, n_wl bigint")
+    seen = spark.sparkContext.accumulator(0)
+    read = counts.rdd.map(lambda r: (seen.add(1), r)[1]).toDF(counts.schema)
+    assert S.frequent_words_per_label(read).count() == 2
+    assert seen.value == 2
