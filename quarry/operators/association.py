@@ -204,7 +204,8 @@ def collocations(docs: DataFrame, text: str = "text", min_count: int = 5) -> Dat
     stored once; how often a word comes first or second is summed from them, and only
     pairs found `min_count` times take part in the joins with those sums.
     """
-    t = tokens(text)
+    # A column of its own: inside the generator, each mention of the tokens would split the text again.
+    docs, t = docs.select(tokens(text).alias("t")), F.col("t")
     rest = F.greatest(F.size(t) - 1, F.lit(0))
     pairs = docs.select(F.inline(F.arrays_zip(F.slice(t, 1, rest).alias("word_a"), F.slice(t, 2, rest).alias("word_b"))))
     counts = stored(pairs.toDF("word_a", "word_b").groupBy("word_a", "word_b").agg(F.count(F.lit(1)).alias("n_ab")),

@@ -207,3 +207,15 @@ def test_a_preview_has_ten_rows_of_the_table(spark, odd, tiny):
     assert rows.count() == 10 and rows.columns == posts.columns
     assert rows.exceptAll(posts).count() == 0
     assert P.preview_posts(spark, tiny).count() == 4
+
+
+def test_collocations_split_a_text_once(posts, monkeypatch):
+    plans, stored = [], A.stored
+
+    def kept(df, name):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return stored(df, name)
+
+    monkeypatch.setattr(A, "stored", kept)
+    A.collocations(A.labelled_text(posts))
+    assert plans[0].count("regexp_replace") == 1
