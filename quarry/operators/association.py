@@ -268,7 +268,14 @@ def label_distribution(posts: DataFrame) -> DataFrame:
 
 
 def word_post_counts(posts: DataFrame) -> DataFrame:
-    """(word, label, n_posts): distinct posts per (word, label); each post's words deduplicated first."""
-    docs = labelled_text(posts)
-    words = docs.select("post_id", "label", F.explode(F.array_distinct(tokens("text"))).alias("word"))
-    return words.groupBy("word", "label").agg(F.countDistinct("post_id").alias("n_posts"))
+    """(word, label, n_posts): distinct posts per (word, label).
+
+    The words of a post's versions are brought together first, as one array without repeats.
+    Each then counts once, so no task holds a row for every word of every post.  Posts
+    without an id count as none and stay apart.
+    """
+    words = labelled_text(posts).select("post_id", "label", F.array_distinct(tokens("text")).alias("t"))
+    key = ["post_id", "label", F.when(F.col("post_id").isNull(), F.xxhash64("t"))]
+    versions = words.repartition(*key).groupBy(*key).agg(F.collect_set("t").alias("versions"))
+    return (versions.select("post_id", "label", F.explode(F.array_distinct(F.flatten("versions"))).alias("word"))
+            .groupBy("word", "label").agg(F.count("post_id").alias("n_posts")))

@@ -209,6 +209,15 @@ def test_a_preview_has_ten_rows_of_the_table(spark, odd, tiny):
     assert P.preview_posts(spark, tiny).count() == 4
 
 
+def test_posts_of_a_word_are_counted_without_a_row_for_each(spark):
+    # Made-up posts: versions and copies of one post, one under two labels, and two without an id.
+    rows = [(1, "tea fog", "0"), (1, "fog fog", "0"), (1, "fog fog", "0"), (2, "fog", "0"), (2, "fog", None), (None, "fog rain", "0"), (None, "rain", "0")]
+    counts = A.word_post_counts(spark.createDataFrame(rows, "post_id bigint, title string, label string").withColumn("body", F.lit(None).cast("string")))
+    assert as_multiset(counts.collect()) == as_multiset([("tea", "0", 1), ("fog", "0", 2), ("fog", None, 1), ("rain", "0", 0)])
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\([^)]*word#[^)]*post_id#", plan)
+
+
 def test_collocations_split_a_text_once(posts, monkeypatch):
     plans, stored = [], A.stored
 
