@@ -17,8 +17,8 @@ separate corpora (a community, a month).  All counts and totals are then taken
 within each corpus.
 
 Scale notes.  The token table is never materialised as a shuffle input:
-explode is narrow and the (word, label) count is aggregated map-side before
-the only exchange.  The counts are stored once; label totals, the corpus total
+explode is narrow and counts are aggregated map-side before each
+exchange.  The counts are stored once; label totals, the corpus total
 and the scores are derived from them, so the corpus is tokenised once.  Label
 totals and maxima have one row per (corpus, label): they are stored, measured and
 broadcast if small, so the counts are not shuffled by a label that holds
@@ -240,9 +240,18 @@ def label_similarity(scores: DataFrame) -> DataFrame:
 # --- jobs ------------------------------------------------------------------------------------
 
 def association_counts(posts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """(by..., word, label, n_wl) from raw posts."""
-    docs = labelled_text(posts, keep=tuple(by))
-    return word_label_counts(tokenize(docs, keep=(*by, "label")), by)
+    """(by..., word, label, n_wl) from raw posts.
+
+    Splitting a text costs far more than counting, and no word reaches over a space.  So the
+    pieces between spaces are counted first, and each distinct one is split into words once.
+    A stream cannot count what it has counted, so there every text is split.
+    """
+    docs, key = labelled_text(posts, keep=tuple(by)), [*by, "label"]
+    if posts.isStreaming:
+        return word_label_counts(tokenize(docs, keep=key), by)
+    pieces = (docs.select(*key, F.explode(F.split("text", " ")).alias("_piece"))
+              .groupBy(*key, "_piece").agg(F.count(F.lit(1)).alias("_n")))
+    return tokenize(pieces, "_piece", keep=(*key, "_n")).groupBy(*by, "word", "label").agg(F.sum("_n").alias("n_wl"))
 
 
 def distinctive_words(posts: DataFrame, label: str | None = "1", min_count: int = 5,

@@ -37,6 +37,16 @@ def test_counts_and_totals(posts):
     assert words["ice"] == 1 and words["rain"] == 5 and words["sun"] == 6
 
 
+def test_each_distinct_piece_of_text_is_split_into_words_once(spark):
+    # Made-up texts: white space other than spaces, deleted characters, a sigma that ends a word, nothing at all.
+    texts = ["rain\tRain, ra-in", " - ", "ΟΔΟΣ, ΟΔΟΣ! ΟΔΟΣ-ΟΔΟΣ", "rain\u00a0sun\n abc1 foo_bar", None] * 3
+    docs = spark.createDataFrame([(n, t, None, "1") for n, t in enumerate(texts)], "post_id bigint, title string, body string, label string")
+    counts = A.association_counts(docs)
+    assert as_multiset(counts.collect()) == as_multiset(A.word_label_counts(A.tokenize(A.labelled_text(docs))).collect())
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("regexp_replace") < plan.rindex("Aggregate")  # above the count of pieces
+
+
 def test_pmi_scores(posts):
     got = {(r.word, r.label): r.pmi for r in A.pmi_scores(A.association_counts(posts)).collect()}
     want = {("fog", "1"): 0.405465, ("rain", "1"): 0.405465, ("sun", "1"): -1.386294,
