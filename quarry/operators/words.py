@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import tokens
@@ -14,6 +15,10 @@ from quarry.session import stored
 
 #: Words whose rows and columns make a block of the matrix: at least so many, and at most BLOCKS blocks.
 BLOCK_WORDS, BLOCKS = 4096, 64
+#: Words whose pairs a task holds at a time.
+PART_WORDS = 100_000
+#: Entries of the matrix multiplied at a time, few enough that their vectors stay in the processor's cache.
+SOME = 1024
 #: Directions searched for beyond those wanted; they speed up the search.
 SPARE = 30
 ROUNDS = 8
@@ -49,26 +54,52 @@ def neighbour_scores(docs: DataFrame, text: str = "text", reach: int = 5, min_co
     A score is the pointwise mutual information of two words standing at most `reach`
     tokens apart, if positive.  It is the same both ways; both are listed.
     """
-    kept = docs.select(tokens(text).alias("t"))
+    kept = stored(docs.select(tokens(text).alias("t")), "post-words")
     at = F.posexplode("t").alias("place", "word")
     near = F.least("place", F.lit(reach)) + F.least(F.col("size") - 1 - F.col("place"), F.lit(reach))
     totals = stored(kept.select(F.size("t").alias("size"), at).groupBy("word")
                     .agg(F.count("*").alias("n_w"), F.sum(near).alias("n_near")), "neighbour-totals")
     n = F.lit(totals.agg(F.coalesce(F.sum("n_near"), F.lit(0))).first()[0])
+    code = _codes(totals)
     words = stored(_numbered(totals.where(F.col("n_w") >= min_count)), "frequent-words")
-    # Each pair is found once, from its first word, and counted under its smaller word.
-    followed = F.transform("t", lambda w, i: F.transform(F.slice("t", i + 2, reach), lambda v: F.struct(
-        F.least(w, v).alias("a"), F.greatest(w, v).alias("b"))))
-    pairs = kept.where(F.size("t") > 1).select(F.inline(F.flatten(followed))).groupBy("a", "b").agg(F.count("*").alias("n_ab"))
-    sides = [words.select(F.col("word").alias(w), F.col("number").alias(f"{w}_number"), F.col("n_near").alias(f"n_{w}")) for w in "ab"]
-    twice = F.when(F.col("a") == F.col("b"), 2).otherwise(1)
-    score = F.log(F.col("n_ab") * twice / F.col("n_a") * (n / F.col("n_b")))
-    half = stored(pairs.join(sides[0], "a").join(sides[1], "b").select(
-        F.col("a_number").alias("a"), F.col("b_number").alias("b"), score.alias("score")).where("score > 0"), "neighbour-scores")
+
+    def followed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each pair once, from its first word, with the smaller code first."""
+        for batch in batches:
+            codes, of = batch.column(0).flatten().to_numpy(), pc.list_parent_indices(batch.column(0)).to_numpy()
+            for at in range(0, len(codes), PART_WORDS):
+                v, w = [], []
+                for apart in range(1, reach + 1):
+                    end = max(at, min(at + PART_WORDS, len(codes) - apart))
+                    here = at + np.flatnonzero(of[at:end] == of[at + apart:end + apart])
+                    v.append(np.minimum(codes[here], codes[here + apart]))
+                    w.append(np.maximum(codes[here], codes[here + apart]))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(v)), pa.array(np.concatenate(w))], names=["v", "w"])
+
+    pairs = (kept.select(F.transform("t", code).alias("codes")).mapInArrow(followed, "v bigint, w bigint")
+             .groupBy("v", "w").agg(F.count("*").alias("n_ab")))
+    sides = [words.select(code(F.col("word")).alias(k), F.struct("number", "n_near").alias(f"of_{k}")) for k in "vw"]
+    both = pairs.join(sides[0], "v").join(sides[1], "w").select(
+        "n_ab", F.least("of_v", "of_w").alias("a"), F.greatest("of_v", "of_w").alias("b"))
+    twice = F.when(F.col("a.number") == F.col("b.number"), 2).otherwise(1)
+    score = F.log(F.col("n_ab") * twice / F.col("a.n_near") * (n / F.col("b.n_near")))
+    half = stored(both.select(F.col("a.number").alias("a"), F.col("b.number").alias("b"), score.alias("score")).where("score > 0"),
+                  "neighbour-scores")
     return words.select("word", "number"), half.unionByName(half.where("a <> b").select(
         F.col("b").alias("a"), F.col("a").alias("b"), "score"))
 
 
+def _codes(words: DataFrame, code: Callable[[int, Column], Column] = lambda seed, word: F.xxhash64(F.lit(seed), word)) -> Callable[[Column], Column]:
+    """A 64-bit number for each word that no other of words(word, ...) has: the first of a row of hashes that tells all apart.
+
+    Numbers are counted and compared far faster than texts.
+    """
+    seed = 0
+    while not words.agg(F.count("word") == F.countDistinct(code(seed, F.col("word")))).first()[0]:
+        seed += 1
+    return lambda word: code(seed, word)
+
+
 def _numbered(words: DataFrame) -> DataFrame:
     """Adds number, gapless from 0 in order of word, without a window over all rows."""
     ordered = stored(words.repartitionByRange("word").sortWithinPartitions("word").withColumn("id", F.monotonically_increasing_id()), "ordered-words")
@@ -120,10 +151,10 @@ def leading_directions(scores: DataFrame, size: int, wanted: int, rounds: int =
                 a, b = np.frombuffer(row["a"], "<i4"), np.frombuffer(row["b"], "<i4")
                 score, vectors = np.frombuffer(row["s"]), np.frombuffer(row["rows"]).reshape(-1, width)
                 out = np.zeros((rows_in(row["of"]), width))
-                for at in range(0, len(a), 65_536):
-                    own = a[at:at + 65_536]
+                for at in range(0, len(a), SOME):
+                    own = a[at:at + SOME]
                     starts = np.flatnonzero(np.concatenate(([True], own[1:] != own[:-1])))
-                    out[own[starts]] += np.add.reduceat(vectors[b[at:at + 65_536]] * score[at:at + 65_536, None], starts)
+                    out[own[starts]] += np.add.reduceat(vectors[b[at:at + SOME]] * score[at:at + SOME, None], starts)
                 yield pa.RecordBatch.from_arrays([pa.array([row["of"]]), pa.array([out.tobytes()])], names=["by", "rows"])
 
     def add(table: pa.Table) -> pa.Table:

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import as_multiset, duck
 from quarry.operators import bootstrap, words
@@ -70,6 +71,19 @@ def test_vectors_keep_what_the_leading_directions_hold(spark, monkeypatch, n_wor
     assert np.allclose(vectors.T @ vectors, np.diag((vectors ** 2).sum(axis=0)), atol=1e-6 * strengths[0] ** 2)
 
 
+def test_texts_are_split_into_words_once(spark, monkeypatch):
+    plans, stored = [], words.stored
+    monkeypatch.setattr(words, "stored", lambda df, name: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or stored(df, name))
+    words.neighbour_scores(spark.createDataFrame([("one two three one two three " * 5,)], "text string"))
+    assert sum(plan.count("regexp_replace") for plan in plans) == 1
+
+
+def test_words_of_equal_hash_get_codes_apart(spark):
+    table = spark.createDataFrame([("aaa", 1), ("bbb", 1), ("cccc", 1)], "word string, n_w bigint")
+    code = words._codes(table, lambda seed, word: F.length(word) if seed == 0 else F.xxhash64(F.lit(seed), word))
+    assert table.select(code(F.col("word"))).distinct().count() == 3
+
+
 def test_no_words_have_no_vectors(spark):
     assert words.word_vectors(spark.createDataFrame([("a b",)], "text string")).count() == 0
 
