@@ -11,6 +11,8 @@ import datetime as dt
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,12 +31,16 @@ LATE = "1 day"
 #: Groups of words; each has a state and a timer of its own.
 GROUPS = 1024
 DAY_MS = 86_400_000
+EPOCH = dt.date(1970, 1, 1).toordinal()
 
 
-def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Sums up a task's words by day, so that a common word costs one row for each task."""
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts the words of posts(day, words) by day, so that a common word costs one row for thousands of posts."""
     for batch in batches:
-        yield batch.groupby(["group", "word", "day"], as_index=False)["n"].sum()
+        words = batch.column("words")
+        day = batch.column("day").take(pc.list_parent_indices(words))
+        counts = pa.table({"word": words.flatten(), "day": day}).group_by(["word", "day"], use_threads=False).aggregate([([], "count_all")])
+        yield from counts.rename_columns(["word", "day", "n"]).to_batches(max_chunksize=65_536)
 
 
 def _follow(key: tuple[int], counts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -44,19 +50,19 @@ def _follow(key: tuple[int], counts: Iterator[pd.DataFrame], state: GroupState)
         words.setdefault(word, {})[day] = n
     changed = set()
     for batch in () if state.hasTimedOut else counts:
-        for word, day, n in zip(batch["word"], batch["day"], batch["n"]):
-            days, number = words.setdefault(word, {}), day.toordinal()
-            days[number] = days.get(number, 0) + int(n)
+        for word, day, n in zip(*(batch[c].tolist() for c in ("word", "day", "n"))):
+            days, number = words.setdefault(word, {}), day + EPOCH
+            days[number] = days.get(number, 0) + n
             changed.add((number, word))
     found = [(dt.date.fromordinal(d), w, words[w][d], sum(words[w].get(d - back, 0) for back in range(1, WEEK + 1)))
              for d, w in sorted(changed)]
     now = state.getCurrentWatermarkMs()
-    today = now // DAY_MS + dt.date(1970, 1, 1).toordinal()
+    today = now // DAY_MS + EPOCH
     words = {w: days for w, days in words.items() if max(days) > today - WEEK - 1}
     left = [(w, d, n) for w, days in words.items() for d, n in days.items() if d >= max(days) - WEEK - 1]
     if left:
         state.update(tuple(map(list, zip(*left))))
-        idle_from = min(max(days) for days in words.values()) + WEEK + 1 - dt.date(1970, 1, 1).toordinal()
+        idle_from = min(max(days) for days in words.values()) + WEEK + 1 - EPOCH
         state.setTimeoutTimestamp(max(idle_from * DAY_MS, now + 1))
     elif state.exists:
         state.remove()
@@ -66,11 +72,11 @@ def _follow(key: tuple[int], counts: Iterator[pd.DataFrame], state: GroupState)
 
 def start_trending_words(posts: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keeps the daily counts of words and of their week before in `table`, from posts in order of ingested_at."""
-    day = utc_date(F.col("ingested_at"))
-    group = F.pmod(F.xxhash64("word"), F.lit(GROUPS)).alias("group")
-    words = posts.select(day.alias("day"), F.explode(F.array_append(tokens(post_text()), ANY)).alias("word"), F.lit(1).cast("bigint").alias("n"))
-    counted = (words.select("*", group).mapInPandas(_count, "group bigint, word string, day date, n bigint")
-               .withColumn("time", F.timestamp_seconds(F.unix_date("day").cast("bigint") * 86_400)).withWatermark("time", LATE))
+    day = F.unix_date(utc_date(F.col("ingested_at")))
+    words = posts.select(day.alias("day"), F.array_append(tokens(post_text()), ANY).alias("words")).where("day IS NOT NULL")
+    counted = (words.mapInArrow(_count, "word string, day int, n bigint")
+               .withColumn("group", F.pmod(F.xxhash64("word"), F.lit(GROUPS)))
+               .withColumn("time", F.timestamp_seconds(F.col("day").cast("bigint") * 86_400)).withWatermark("time", LATE))
     followed = counted.groupBy("group").applyInPandasWithState(
         _follow, "day date, word string, n bigint, n_before bigint", "words array<string>, days array<bigint>, counts array<bigint>", "update",
         GroupStateTimeout.EventTimeTimeout)

@@ -4,9 +4,11 @@ import datetime as dt
 import random
 from collections import Counter
 
+import pyarrow as pa
+
 from quarry.sources.posts import POSTS_SCHEMA
 from quarry.streaming.jobs import read_posts_stream
-from quarry.streaming.trends import read_trending_words, start_trending_words
+from quarry.streaming.trends import _count, read_trending_words, start_trending_words
 
 def find_words(value):
     """The words in a stored state, whatever Spark wraps it in."""
@@ -39,3 +41,9 @@ def test_surges_equal_those_of_a_batch_count_and_idle_words_leave(spark, tmp_pat
     assert want and sorted(map(tuple, read_trending_words(spark, table).collect())) == sorted(want)
     kept = spark.read.format("statestore").load(checkpoint).select("value").collect()
     assert {w for r in kept for w in find_words(r.value)} == {"", "burst", "steady"}
+
+
+def test_a_word_costs_one_row_for_each_day_of_a_batch():
+    posts = pa.RecordBatch.from_pydict({"day": [7, 8, 7, 9], "words": [["often", "often", ""], ["often", ""], ["rare", "often", ""], [""]]})
+    got = [tuple(r.values()) for batch in _count([posts]) for r in batch.to_pylist()]
+    assert sorted(got) == [("", 7, 2), ("", 8, 1), ("", 9, 1), ("often", 7, 3), ("often", 8, 1), ("rare", 7, 1)]
